@@ -16,9 +16,11 @@ threads the state.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -252,6 +254,8 @@ def run_fold(events: DataFrame, film_rows: DataFrame, num_partitions: int | None
     Returns rows of FOLD_OUTPUT_DDL: out = 'E' per event entry, 'F' per film
     with its final state.
     """
+    # Ship this module's code with the task so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     both = film_rows.select(*FOLD_INPUT_COLUMNS).unionByName(events.select(*FOLD_INPUT_COLUMNS))
     parts = [num_partitions] if num_partitions else []
     ordered = both.repartition(*parts, "id").sortWithinPartitions(
