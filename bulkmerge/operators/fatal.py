@@ -70,15 +70,15 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
     static_creators = relevant.filter(
         (F.col("kind") == 2) | (F.col("quarantine") & (F.col("n") == 1))
     ).select("id", "bord")
+    if candidates.isEmpty():
+        new_valid.unpersist()
+        fatal_keys = candidates.select("app_id", "batch_index", "id").limit(0)
+        return _first_fatal(static), fatal_keys
     dynamic_creators = dynamic_creators.persist(StorageLevel.MEMORY_AND_DISK)
     static_creators = static_creators.persist(StorageLevel.MEMORY_AND_DISK)
     static = static.persist(StorageLevel.MEMORY_AND_DISK)
-
     fatal = static
     size = fatal.count()
-    if candidates.isEmpty():
-        fatal_keys = candidates.select("app_id", "batch_index", "id").limit(0)
-        return _first_fatal(fatal), fatal_keys
     while True:
         first = _first_fatal(fatal)
         live = (

@@ -189,3 +189,75 @@ def heavy_ids(entries: DataFrame, share: float = 0.002) -> DataFrame:
     return counts.filter(F.col("n") >= F.lit(share * total)).select(
         "id", F.col("n").cast("double").alias("approx_entries")
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+_WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_NORM = f"lower(regexp_replace({{x}}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+REDELIVERED_LINES_SQL = """
+SELECT import_id, entry_index, count(*) AS copies, min(landed_at) AS landed_at
+FROM entry_lines GROUP BY import_id, entry_index HAVING count(*) >= 2
+"""
+
+RECIPIENT_ACTIVITY_SQL = f"""
+SELECT email, count(*) AS messages, count(DISTINCT movie_id) AS films,
+       min(created_at) AS first_sent, max(created_at) AS last_sent
+FROM (SELECT {_NORM.format(x='email')} AS email, movie_id, created_at FROM notification_log)
+WHERE email <> '' GROUP BY email
+"""
+
+FILMS_PER_RECIPIENT_SQL = f"""
+SELECT email, list(id ORDER BY id) AS film_ids, count(*) AS films FROM (
+  SELECT DISTINCT id, {_NORM.format(x='e')} AS email
+  FROM (SELECT id, unnest(subscriber_emails) AS e FROM films)
+) WHERE email <> '' GROUP BY email
+"""
+
+DROPPED_SUBSCRIBERS_SQL = f"""
+WITH log AS (
+  SELECT movie_id, {_NORM.format(x='email')} AS email, created_at FROM notification_log
+), listed AS (
+  SELECT DISTINCT id, {_NORM.format(x='e')} AS email FROM (SELECT id, unnest(subscriber_emails) AS e FROM films)
+)
+SELECT movie_id, email, count(*) AS notices, max(created_at) AS last_notified_at
+FROM log
+WHERE email <> '' AND movie_id IN (SELECT id FROM films)
+  AND NOT EXISTS (SELECT 1 FROM listed WHERE listed.id = log.movie_id AND listed.email = log.email)
+GROUP BY movie_id, email
+"""
+
+LIST_HYGIENE_SQL = f"""
+WITH el AS (
+  SELECT id, e, regexp_matches(coalesce(e, ''), '^{_WS}*$') AS blank
+  FROM (SELECT id, unnest(subscriber_emails) AS e FROM films WHERE len(subscriber_emails) > 0)
+), per AS (
+  SELECT id,
+         count(*) FILTER (WHERE blank) AS blanks,
+         count(*) FILTER (WHERE NOT blank) - count(DISTINCT CASE WHEN NOT blank THEN {_NORM.format(x='e')} END)
+           AS repeats,
+         count(*) FILTER (WHERE NOT blank AND e <> {_NORM.format(x='e')}) AS unnormalised
+  FROM el GROUP BY id
+)
+SELECT id, blanks, repeats, unnormalised FROM per WHERE blanks > 0 OR repeats > 0 OR unnormalised > 0
+"""
+
+LINE_LATENESS_SQL = """
+WITH l AS (SELECT DISTINCT ON (import_id, entry_index) import_id, entry_index, landed_at FROM entry_lines),
+w AS (
+  SELECT import_id, landed_at,
+         min(landed_at) OVER (PARTITION BY import_id ORDER BY entry_index DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later
+  FROM l
+), d AS (SELECT import_id, epoch_us(landed_at) - epoch_us(later) AS late_us FROM w)
+SELECT import_id, count(*) AS lines, count(*) FILTER (WHERE late_us > 0) AS late_lines,
+       coalesce(max(late_us) FILTER (WHERE late_us > 0), 0) / 1e6 AS max_late_seconds
+FROM d GROUP BY import_id
+"""
+
+RESUBMITTED_BODIES_SQL = """
+WITH p AS (SELECT DISTINCT ON (import_id) import_id, received_at, body FROM payloads)
+SELECT arg_min(import_id, (received_at, import_id)) AS first_import_id,
+       list(import_id ORDER BY import_id) AS import_ids, count(*) AS copies
+FROM p GROUP BY body HAVING count(*) >= 2
+"""

@@ -82,3 +82,14 @@ def update_ledger(ledger: DataFrame, messages: DataFrame, imports: DataFrame, fi
         .alias("finished_at"),
         "entry_count",
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+IMPORT_ATTEMPTS_SQL = """
+SELECT import_id,
+       min(started_at) AS started_at,
+       arg_max(finished_at, (started_at, run_id)) FILTER (WHERE outcome = 'finished') AS finished_at,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE outcome = 'failed') AS failures
+FROM import_runs GROUP BY import_id
+"""

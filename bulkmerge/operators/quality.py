@@ -61,3 +61,54 @@ def set_published(edits: DataFrame, films: DataFrame) -> DataFrame:
     return edits.join(stored, "film_id").select(
         "edit_id", "film_id", "old_status", edit_status(F.col("old_status"), F.col("published")).alias("new_status")
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Unicode white space, as Java's (?U)\s matches it.
+_WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+PUBLISHED_FILMS_SQL = "SELECT * FROM films WHERE publishing_status = 'published'"
+
+ORPHAN_LOG_ROWS_SQL = """
+SELECT l.id, l.email, l.movie_id, l.created_at FROM notification_log l
+WHERE NOT EXISTS (SELECT 1 FROM films f WHERE f.id = l.movie_id)
+"""
+
+NOTIFIED_FILMS_SQL = "SELECT * FROM films WHERE id IN (SELECT movie_id FROM notification_log)"
+
+RECORD_RULE_VIOLATIONS_SQL = f"""
+SELECT id, 'title' AS field, 'presence' AS rule FROM films
+ WHERE title IS NULL OR regexp_matches(title, '^{_WS}*$')
+UNION ALL SELECT id, 'description', 'presence' FROM films
+ WHERE description IS NULL OR regexp_matches(description, '^{_WS}*$')
+UNION ALL SELECT id, 'rating', 'numericality' FROM films
+ WHERE rating IS NULL OR rating < 1 OR rating > 5
+UNION ALL SELECT id, 'publishing_status', 'inclusion' FROM films
+ WHERE publishing_status IS NULL OR publishing_status NOT IN ('unpublished', 'published', 'archived')
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT id, 'title' AS field, 'not_null' AS rule FROM films WHERE title IS NULL
+UNION ALL SELECT id, 'description', 'not_null' FROM films WHERE description IS NULL
+UNION ALL SELECT id, 'rating', 'not_null' FROM films WHERE rating IS NULL
+UNION ALL SELECT id, 'publishing_status', 'not_null' FROM films WHERE publishing_status IS NULL
+UNION ALL SELECT id, 'created_at', 'not_null' FROM films WHERE created_at IS NULL
+UNION ALL SELECT id, 'updated_at', 'not_null' FROM films WHERE updated_at IS NULL
+UNION ALL SELECT id, 'rating', 'movies_rating_check' FROM films WHERE rating < 1 OR rating > 5
+UNION ALL SELECT id, 'publishing_status', 'movies_publishing_status_check' FROM films
+ WHERE publishing_status NOT IN ('unpublished', 'published', 'archived')
+"""
+
+FILM_AUDIT_SQL = f"""
+SELECT DISTINCT id, source, field, rule FROM (
+  SELECT id, 'model' AS source, field, rule FROM ({RECORD_RULE_VIOLATIONS_SQL})
+  UNION ALL
+  SELECT id, 'table' AS source, field, rule FROM ({CONSTRAINT_VIOLATIONS_SQL})
+)
+"""
+
+PUBLISH_RULE_SQL = """
+SELECT e.edit_id, e.film_id, f.publishing_status AS old_status,
+       CASE WHEN e.published THEN 'published' ELSE f.publishing_status END AS new_status
+FROM (SELECT DISTINCT * FROM film_edits) e JOIN films f ON f.id = e.film_id
+"""

@@ -13,6 +13,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -24,3 +25,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(autouse=True)
+def _release_cache(spark):
+    yield
+    spark.catalog.clearCache()
