@@ -193,7 +193,12 @@ def heavy_ids(entries: DataFrame, share: float = 0.002) -> DataFrame:
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 _WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_NORM = f"lower(regexp_replace({{x}}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+
+def _norm_sql(x: str) -> str:
+    """DuckDB expression: trim Unicode white space at both ends and lower-case."""
+    return f"lower(regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
 
 REDELIVERED_LINES_SQL = """
 SELECT import_id, entry_index, count(*) AS copies, min(landed_at) AS landed_at
@@ -203,22 +208,22 @@ FROM entry_lines GROUP BY import_id, entry_index HAVING count(*) >= 2
 RECIPIENT_ACTIVITY_SQL = f"""
 SELECT email, count(*) AS messages, count(DISTINCT movie_id) AS films,
        min(created_at) AS first_sent, max(created_at) AS last_sent
-FROM (SELECT {_NORM.format(x='email')} AS email, movie_id, created_at FROM notification_log)
+FROM (SELECT {_norm_sql('email')} AS email, movie_id, created_at FROM notification_log)
 WHERE email <> '' GROUP BY email
 """
 
 FILMS_PER_RECIPIENT_SQL = f"""
 SELECT email, list(id ORDER BY id) AS film_ids, count(*) AS films FROM (
-  SELECT DISTINCT id, {_NORM.format(x='e')} AS email
+  SELECT DISTINCT id, {_norm_sql('e')} AS email
   FROM (SELECT id, unnest(subscriber_emails) AS e FROM films)
 ) WHERE email <> '' GROUP BY email
 """
 
 DROPPED_SUBSCRIBERS_SQL = f"""
 WITH log AS (
-  SELECT movie_id, {_NORM.format(x='email')} AS email, created_at FROM notification_log
+  SELECT movie_id, {_norm_sql('email')} AS email, created_at FROM notification_log
 ), listed AS (
-  SELECT DISTINCT id, {_NORM.format(x='e')} AS email FROM (SELECT id, unnest(subscriber_emails) AS e FROM films)
+  SELECT DISTINCT id, {_norm_sql('e')} AS email FROM (SELECT id, unnest(subscriber_emails) AS e FROM films)
 )
 SELECT movie_id, email, count(*) AS notices, max(created_at) AS last_notified_at
 FROM log
@@ -234,9 +239,9 @@ WITH el AS (
 ), per AS (
   SELECT id,
          count(*) FILTER (WHERE blank) AS blanks,
-         count(*) FILTER (WHERE NOT blank) - count(DISTINCT CASE WHEN NOT blank THEN {_NORM.format(x='e')} END)
+         count(*) FILTER (WHERE NOT blank) - count(DISTINCT CASE WHEN NOT blank THEN {_norm_sql('e')} END)
            AS repeats,
-         count(*) FILTER (WHERE NOT blank AND e <> {_NORM.format(x='e')}) AS unnormalised
+         count(*) FILTER (WHERE NOT blank AND e <> {_norm_sql('e')}) AS unnormalised
   FROM el GROUP BY id
 )
 SELECT id, blanks, repeats, unnormalised FROM per WHERE blanks > 0 OR repeats > 0 OR unnormalised > 0
