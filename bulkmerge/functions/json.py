@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,24 @@ def parse_strict(text: Column) -> Column:
     return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, text_col: str, out_col: str = "value") -> DataFrame:
+    """Add `out_col`: `text_col` parsed as exactly one JSON value, else NULL (see parse_strict).
+
+    The digest, the wrapped parse and the unwrapping are separate projections,
+    so each body is parsed once; Catalyst does not merge projections that
+    would repeat an expensive expression.
+    """
+    staged = df.withColumn("_digest", F.sha2(F.col(text_col), 256))
+    staged = staged.withColumn(
+        "_wrapped",
+        F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), F.col("_digest"), F.lit('"]'))),
+    )
+    complete = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.col("_digest")
+    return staged.withColumn(out_col, F.when(complete, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop(
+        "_digest", "_wrapped"
+    )
+
+
 def json_type(value: Column) -> Column:
     """JSON type name of a Variant: object, array, string, number, boolean or null."""
     schema = F.schema_of_variant(value)

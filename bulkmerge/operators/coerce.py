@@ -17,10 +17,14 @@ def _is_number(schema: Column) -> Column:
     return schema.isin(*_NUMBER_SCHEMAS) | schema.startswith("DECIMAL")
 
 
-def _typed(value: Column, key: str) -> tuple[Column, Column]:
+# The entry object's declared keys, each as a Variant (case-sensitive lookup; NULL when absent).
+_KEYS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in ENTRY_FIELDS) + ">"
+
+
+def _typed(key: str) -> tuple[Column, Column]:
     """(typed value, failed) of one key; absent or JSON null gives (NULL, false)."""
-    raw = F.try_variant_get(value, f"$.{key}", "variant")
-    schema = F.schema_of_variant(raw)
+    raw = F.col(f"_raw_{key}")
+    schema = F.col(f"_type_{key}")
     given = raw.isNotNull() & (schema != "VOID")
     as_text = F.try_variant_get(raw, "$", "string")
     if key == "id":
@@ -45,7 +49,7 @@ def _typed(value: Column, key: str) -> tuple[Column, Column]:
     else:
         raise ValueError(key)
     failed = given & typed.isNull()
-    return F.when(given, typed), failed
+    return F.when(given, typed), F.coalesce(failed, F.lit(False))
 
 
 def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -54,21 +58,28 @@ def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     A non-object element (or a NULL value: unparsable line) is a type error
     with all fields NULL.  Otherwise each field is typed on its own; a value
     that cannot be typed leaves that field NULL and sets `type_error`.
+    The object is read once into a struct of six Variants; each is then typed
+    from its own JSON type.
     """
-    value = F.col(value_col)
-    is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-    cols = {}
-    fails = []
-    for key in ENTRY_FIELDS:
-        typed, failed = _typed(value, key)
-        cols[key] = F.when(is_object, typed)
-        fails.append(F.coalesce(failed, F.lit(False)))
-    type_error = ~is_object
-    for f in fails:
-        type_error = type_error | (is_object & f)
-    out = df
+    keep = [c for c in df.columns if c != value_col]
+    keyed = df.select(*keep, F.try_variant_get(F.col(value_col), "$", _KEYS_STRUCT).alias("_keys"))
+    raw = keyed.select(
+        *keep,
+        F.col("_keys").isNotNull().alias("_is_object"),
+        *[F.col(f"_keys.{k}").alias(f"_raw_{k}") for k in ENTRY_FIELDS],
+    )
+    typed_in = raw.select(
+        *keep, "_is_object",
+        *[F.col(f"_raw_{k}") for k in ENTRY_FIELDS],
+        *[F.schema_of_variant(F.col(f"_raw_{k}")).alias(f"_type_{k}") for k in ENTRY_FIELDS],
+    )
+    cols = []
+    type_error = ~F.col("_is_object")
     for key in ENTRY_FIELDS:
-        out = out.withColumn(key, cols[key])
-    out = out.withColumn("rating", F.col("rating").cast("decimal(2,1)"))
-    out = out.withColumn("subscriber_emails", F.col("subscriber_emails").cast("array<string>"))
-    return out.withColumn("type_error", type_error).drop(value_col)
+        typed, failed = _typed(key)
+        cols.append(typed.alias(key))
+        type_error = type_error | failed
+    out = typed_in.select(*keep, *cols, type_error.alias("type_error"))
+    return out.withColumn("rating", F.col("rating").cast("decimal(2,1)")).withColumn(
+        "subscriber_emails", F.col("subscriber_emails").cast("array<string>")
+    )

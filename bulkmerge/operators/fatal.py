@@ -101,5 +101,22 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
         fatal, size = grown, new_size
 
 
+def static_fatal_batches(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(first_fatal, no fatal_keys) from type errors and id-less valid entries alone.
+
+    This is the fixpoint whenever no batch that runs holds two new-valid
+    entries for one absent id; the sequential fold reports such a batch, and
+    only then is the full resolution needed.
+    """
+    stopping = events.filter(~F.col("quarantine") & (F.col("kind") != 2))
+    static = (
+        stopping.filter(F.col("type_error") | (F.col("id").isNull() & F.col("vn")))
+        .select("app_id", "batch_index")
+        .distinct()
+    )
+    empty = events.select("app_id", "batch_index", "id").limit(0)
+    return _first_fatal(static), empty
+
+
 def _first_fatal(fatal: DataFrame) -> DataFrame:
     return fatal.groupBy("app_id").agg(F.min("batch_index").alias("fatal_batch"))

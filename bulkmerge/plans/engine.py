@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bulkmerge.functions.rules import rating_in_range, rating_ok, valid_as_new
 from bulkmerge.functions.text import is_blank, is_blank_text
-from bulkmerge.operators.fatal import resolve_fatal_batches
+from bulkmerge.operators.fatal import resolve_fatal_batches, static_fatal_batches
 from bulkmerge.operators.fold import run_fold
 from bulkmerge.spec import ERROR_PREFIX, FILM_COLUMNS, IMPORT_RULES
 
@@ -149,11 +149,35 @@ class ImportResult:
 
 
 def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None = None) -> ImportResult:
-    """Apply all events to `films` in event order; see the module docstring."""
+    """Apply all events to `films` in event order; see the module docstring.
+
+    The fold first runs with the batches voided by type errors and id-less
+    entries only.  If it meets no running batch with two new-valid entries for
+    an absent id, that voiding is already the unique fixpoint; otherwise the
+    full resolution runs and the fold is repeated.
+    """
     ev = with_flags(events.select(*EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    film_ids = films.select("id")
-    first_fatal, fatal_keys = resolve_fatal_batches(ev, film_ids)
+    first_fatal, fatal_keys = static_fatal_batches(ev)
+    fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions)
+    conflict = fold.filter(
+        (F.col("out") == "E") & (F.col("action") == "fatal") & (F.col("kind") == KIND_PAYLOAD)
+    )
+    if not conflict.isEmpty():
+        fold.unpersist()
+        first_fatal, fatal_keys = resolve_fatal_batches(ev, films.select("id"))
+        fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions)
+    finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
+    snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
+    outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
+    changes = fold.filter(
+        (F.col("out") == "E") & F.col("action").isin("insert", "update", "created", "edited")
+    ).select("app_id", "import_id", "kind", "app_seq", "app_t", "batch_index", "entry_index", "id", "action", *STATE_COLUMNS)
+    return ImportResult(snapshot=snapshot, outcomes=outcomes, changes=changes, first_fatal=first_fatal, fold=fold)
 
+
+def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: DataFrame,
+          num_partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Classify voided and id-less entries, fold the rest; returns (persisted fold, settled outcomes)."""
     entries = ev.filter(F.col("kind") != KIND_EDIT)
     flagged = entries.join(first_fatal, "app_id", "left").join(
         fatal_keys.withColumn("dyn", F.lit(True)), ["app_id", "batch_index", "id"], "left"
@@ -209,10 +233,4 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
         F.coalesce(is_blank_text(F.col("description")), F.lit(False)).alias("db"),
     )
     fold = run_fold(fold_in, film_rows, num_partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
-    snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
-    outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
-    changes = fold.filter(
-        (F.col("out") == "E") & F.col("action").isin("insert", "update", "created", "edited")
-    ).select("app_id", "import_id", "kind", "app_seq", "app_t", "batch_index", "entry_index", "id", "action", *STATE_COLUMNS)
-    return ImportResult(snapshot=snapshot, outcomes=outcomes, changes=changes, first_fatal=first_fatal, fold=fold)
+    return fold, settled

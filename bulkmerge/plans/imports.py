@@ -12,14 +12,20 @@ from bulkmerge.plans.engine import (
 )
 from bulkmerge.session import configure
 from bulkmerge.sources.lines import distinct_lines, line_elements, line_import_times
-from bulkmerge.sources.payloads import accepted_payloads, explode_elements
+from bulkmerge.sources.payloads import explode_elements
 from bulkmerge.sources.tables import read_table
 from bulkmerge.spec import BATCH_SIZE
 
 
 def typed_payload_entries(payloads: DataFrame) -> DataFrame:
-    """Typed entries of accepted bodies: import_id, received_at, entry_index, fields, type_error."""
-    return coerce_fields(explode_elements(accepted_payloads(payloads)))
+    """Typed entries of accepted bodies: import_id, received_at, entry_index, fields, type_error.
+
+    One task parses and explodes each body; the elements are then spread by
+    (import_id, entry_index) so that typing a very large body is shared by
+    all tasks.
+    """
+    elements = explode_elements(payloads)
+    return coerce_fields(elements.repartition("import_id", "entry_index"))
 
 
 def typed_line_entries(entry_lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,8 +168,10 @@ def error_counts_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sequential payload import
 
 def _payload_run(spark: SparkSession, base_dir: str, **kw) -> tuple[ImportResult, DataFrame, DataFrame]:
+    """Run the import over bodies checked once; the checked bodies feed the ledger too."""
     films, payloads = load(spark, base_dir, "films", "payloads")
-    return payload_import(films, payloads, **kw), films, payloads
+    checked = src.checked_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    return payload_import(films, checked, **kw), films, checked
 
 
 def import_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

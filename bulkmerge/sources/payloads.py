@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bulkmerge.functions.json import array_elements, json_type, parse_strict
+from bulkmerge.functions.json import array_elements, json_type, with_parsed
 from bulkmerge.spec import INVALID_JSON_MESSAGE
 
 # A body that parsed as one JSON value is an array exactly when it opens with '['.
@@ -18,10 +18,15 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:
-    """Add the parsed body `value` (Variant) and the shape `verdict` of each body."""
-    value = parse_strict(F.col("body"))
+    """Add the parsed body `value` (Variant) and the shape `verdict` of each body.
+
+    A frame that already carries a verdict is returned as it is, so callers
+    can check once, persist, and share the result.
+    """
+    if "verdict" in payloads.columns:
+        return payloads
     return (
-        payloads.withColumn("value", value)
+        with_parsed(payloads, "body", "value")
         .withColumn(
             "verdict",
             F.when(F.col("value").isNull(), "invalid_json")
@@ -31,9 +36,16 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     )
 
 
+def checked_payloads(payloads: DataFrame) -> DataFrame:
+    """Distinct bodies with their parsed value and verdict."""
+    if "verdict" in payloads.columns:
+        return payloads
+    return with_verdict(distinct_payloads(payloads))
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Classify each distinct body: accepted JSON array, valid non-array, or invalid JSON."""
-    checked = with_verdict(distinct_payloads(payloads))
+    checked = checked_payloads(payloads)
     return checked.select(
         "import_id",
         "verdict",
@@ -43,7 +55,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
     """Distinct accepted imports with their parsed body: import_id, received_at, body, value."""
-    checked = with_verdict(distinct_payloads(payloads))
+    checked = checked_payloads(payloads)
     return checked.filter(F.col("verdict") == "accepted").select("import_id", "received_at", "body", "value")
 
 
@@ -52,13 +64,16 @@ def count_entries(accepted: DataFrame) -> DataFrame:
     return accepted.select("import_id", F.json_array_length("body").cast("int").alias("entry_count"))
 
 
-def explode_elements(accepted: DataFrame) -> DataFrame:
-    """One row per top-level element: import_id, received_at, entry_index (1-based), value.
+def explode_elements(payloads: DataFrame) -> DataFrame:
+    """One row per top-level element of each accepted body: import_id, received_at, entry_index, value.
 
+    Takes raw or checked payloads.  Refused bodies have no array and explode
+    to nothing, so no verdict filter (which would repeat the parse) is needed.
     The position comes from the array itself, so numbering never depends on
     partitioning.  The body is dropped before exploding.
     """
-    return accepted.select(
+    checked = checked_payloads(payloads)
+    return checked.select(
         "import_id",
         "received_at",
         F.posexplode(array_elements(F.col("value"))).alias("pos", "element"),
@@ -79,7 +94,7 @@ def explode_entries(accepted: DataFrame) -> DataFrame:
 
 def stage_ledger(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ledger rows for accepted bodies, and the refusal report for the others."""
-    checked = with_verdict(distinct_payloads(payloads))
+    checked = checked_payloads(payloads)
     ledger = checked.filter(F.col("verdict") == "accepted").select(
         F.col("import_id").alias("id"),
         F.col("body").alias("entries"),
