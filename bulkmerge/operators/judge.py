@@ -82,7 +82,9 @@ def pick_one_per_key(judged_batched: DataFrame) -> DataFrame:
     Each window holds at most one batch's entries for one id, so its size is
     bounded by the batch size however hot the id is.
     """
-    cands = judged_batched.filter(F.col("is_valid") & F.col("already_exists") & F.col("is_changed"))
+    cands = judged_batched.filter(
+        ~F.col("type_error") & F.col("is_valid") & F.col("already_exists") & F.col("is_changed")
+    )
     w = Window.partitionBy("import_id", "batch_index", "id")
     return cands.select(
         "import_id", "batch_index", "entry_index", "id",

@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkmerge.functions.rules import record_rule_violations
+from bulkmerge.functions.status import initial_status as status_of
 from bulkmerge.operators import insights, judge, ledger, notify, quality
 from bulkmerge.operators.batches import assign_batches, plan_batches as _plan_batches
 from bulkmerge.plans.engine import KIND_EDIT, ImportResult
@@ -35,6 +37,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_per_import(df: DataFrame, path: str) -> DataFrame:
+    """One folder per import_id; rewriting an import replaces only its own folder."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- staging
 
 def check_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,8 +126,6 @@ def explain_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def initial_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    from bulkmerge.functions.status import initial_status as status_of
-
     j = _judged(spark, base_dir).filter(F.col("id").isNotNull() & ~F.col("already_exists"))
     return j.select("import_id", "entry_index", "id", status_of(F.col("published")).alias("publishing_status"))
 
@@ -280,7 +286,7 @@ def notify_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     messages, rejected = _import_messages(r)
     cols = ["import_id", "movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
     out = new_dir(spark, "notify")
-    sent = _write(messages.select(*cols), f"{out}/outbox")
+    sent = _write_per_import(messages.select(*cols), f"{out}/outbox").select(*cols)
     _write(rejected.select("import_id", "movie_id", "recipient_pos", "email"), f"{out}/rejected")
     _write(_log_rows(sent, messages), f"{out}/log")
     return sent
@@ -365,8 +371,6 @@ def apply_direct_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rejected_edits(r: ImportResult, edits: DataFrame) -> DataFrame:
-    from bulkmerge.functions.rules import record_rule_violations
-
     refused = r.fold.filter((F.col("out") == "E") & (F.col("action") == "refused"))
     v = record_rule_violations(F.col("title"), F.col("description"), F.col("rating"), F.col("publishing_status"))
     rows = refused.select(F.col("app_seq").alias("edit_id"), F.col("id").alias("film_id"), F.explode(v).alias("v"))
@@ -515,3 +519,26 @@ def approx_run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_heavy_films(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.heavy_ids(_all_typed(spark, base_dir))
+
+
+def catalogue_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every film version the interleaved timeline produced, with the event that produced it.
+
+    One row per insert or applied update of a payload or line import batch and
+    per created or changed film of a direct edit: source ('payload', 'line' or
+    'edit'), the import id or edit id, the batch, the event time and the row
+    right after it.  The audit trail behind `catalogue_timeline`.
+    """
+    films, payloads, lines, edits = load(spark, base_dir, "films", "payloads", "entry_lines", "film_edits")
+    r = timeline_import(films, payloads, lines, edits)
+    source = F.when(F.col("kind") == 0, "payload").when(F.col("kind") == 1, "line").otherwise("edit")
+    return r.changes.select(
+        "id",
+        source.alias("source"),
+        "import_id",
+        F.when(F.col("kind") == KIND_EDIT, F.col("app_seq")).alias("edit_id"),
+        F.when(F.col("kind") != KIND_EDIT, F.col("batch_index")).alias("batch_index"),
+        F.col("app_t").alias("changed_at"),
+        "action",
+        *STATE,
+    )
