@@ -21,35 +21,28 @@ def _is_number(schema: Column) -> Column:
 _KEYS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in ENTRY_FIELDS) + ">"
 
 
-def _typed(key: str) -> tuple[Column, Column]:
-    """(typed value, failed) of one key; absent or JSON null gives (NULL, false)."""
+def _typed(key: str) -> Column:
+    """Typed value of one key from its Variant and JSON type; NULL when it cannot be typed."""
     raw = F.col(f"_raw_{key}")
     schema = F.col(f"_type_{key}")
-    given = raw.isNotNull() & (schema != "VOID")
     as_text = F.try_variant_get(raw, "$", "string")
     if key == "id":
-        typed = F.when(schema == "STRING", canonical_uuid(as_text))
-    elif key in ("title", "description"):
-        typed = F.when(schema == "STRING", as_text).when(
-            _is_number(schema) | (schema == "BOOLEAN"), F.to_json(raw)
-        )
-    elif key == "rating":
-        typed = F.when((schema == "STRING") | _is_number(schema), as_text.try_cast("decimal(2,1)"))
-    elif key == "published":
+        return F.when(schema == "STRING", canonical_uuid(as_text))
+    if key in ("title", "description"):
+        return F.when(schema == "STRING", as_text).when(_is_number(schema) | (schema == "BOOLEAN"), F.to_json(raw))
+    if key == "rating":
+        return F.when((schema == "STRING") | _is_number(schema), as_text.try_cast("decimal(2,1)"))
+    if key == "published":
         word = F.lower(F.regexp_replace(as_text, _EDGE_SPACE, ""))
-        typed = (
+        wordy = (schema == "STRING") | _is_number(schema)
+        return (
             F.when(schema == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
-            .when(((schema == "STRING") | _is_number(schema)) & word.isin(*TRUE_WORDS), F.lit(True))
-            .when(((schema == "STRING") | _is_number(schema)) & word.isin(*FALSE_WORDS), F.lit(False))
-        )
-    elif key == "subscriber_emails":
-        typed = F.when(
-            schema.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(raw, "$", "array<string>")
+            .when(wordy & word.isin(*TRUE_WORDS), F.lit(True))
+            .when(wordy & word.isin(*FALSE_WORDS), F.lit(False))
         )
-    else:
-        raise ValueError(key)
-    failed = given & typed.isNull()
-    return F.when(given, typed), F.coalesce(failed, F.lit(False))
+    if key == "subscriber_emails":
+        return F.when(schema.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(raw, "$", "array<string>"))
+    raise ValueError(key)
 
 
 def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -58,8 +51,9 @@ def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     A non-object element (or a NULL value: unparsable line) is a type error
     with all fields NULL.  Otherwise each field is typed on its own; a value
     that cannot be typed leaves that field NULL and sets `type_error`.
-    The object is read once into a struct of six Variants; each is then typed
-    from its own JSON type.
+    The object is read once into a struct of six Variants; each is typed from
+    its own JSON type in one projection, and the error flag is derived from
+    the typed values in the next, so no typing expression runs twice.
     """
     keep = [c for c in df.columns if c != value_col]
     keyed = df.select(*keep, F.try_variant_get(F.col(value_col), "$", _KEYS_STRUCT).alias("_keys"))
@@ -73,13 +67,20 @@ def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         *[F.col(f"_raw_{k}") for k in ENTRY_FIELDS],
         *[F.schema_of_variant(F.col(f"_raw_{k}")).alias(f"_type_{k}") for k in ENTRY_FIELDS],
     )
-    cols = []
+    given = {k: F.col(f"_raw_{k}").isNotNull() & (F.col(f"_type_{k}") != "VOID") for k in ENTRY_FIELDS}
+    typed = typed_in.select(
+        *keep, "_is_object",
+        *[given[k].alias(f"_given_{k}") for k in ENTRY_FIELDS],
+        *[_typed(k).alias(f"_typed_{k}") for k in ENTRY_FIELDS],
+    )
     type_error = ~F.col("_is_object")
-    for key in ENTRY_FIELDS:
-        typed, failed = _typed(key)
-        cols.append(typed.alias(key))
-        type_error = type_error | failed
-    out = typed_in.select(*keep, *cols, type_error.alias("type_error"))
+    for k in ENTRY_FIELDS:
+        type_error = type_error | (F.col(f"_given_{k}") & F.col(f"_typed_{k}").isNull())
+    out = typed.select(
+        *keep,
+        *[F.when(F.col(f"_given_{k}"), F.col(f"_typed_{k}")).alias(k) for k in ENTRY_FIELDS],
+        type_error.alias("type_error"),
+    )
     return out.withColumn("rating", F.col("rating").cast("decimal(2,1)")).withColumn(
         "subscriber_emails", F.col("subscriber_emails").cast("array<string>")
     )

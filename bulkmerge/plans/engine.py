@@ -6,7 +6,8 @@ application (one run of one import), and direct edits.  The engine
 1. flags each entry (valid as new, rating in range, blank text) with Column rules,
 2. resolves which batches are voided by fatal entries (`operators.fatal`),
 3. classifies voided, fatal and id-less entries relationally,
-4. folds the rest per film, in event order, together with the stored rows of
+4. judges films named by a single event relationally (`operators.single`) and
+   folds the rest per film, in event order, together with the stored rows of
    exactly the films they name (`operators.fold`),
 5. derives the snapshot, per-entry outcomes, change rows and error messages.
 
@@ -19,13 +20,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulkmerge.functions.rules import rating_in_range, rating_ok, valid_as_new
 from bulkmerge.functions.text import is_blank, is_blank_text
 from bulkmerge.operators.fatal import resolve_fatal_batches, static_fatal_batches
 from bulkmerge.operators.fold import run_fold
+from bulkmerge.operators.single import apply_single_events
 from bulkmerge.spec import ERROR_PREFIX, FILM_COLUMNS, IMPORT_RULES
 
 EVENT_COLUMNS = [
@@ -219,7 +221,11 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
-    named = films.join(to_fold.select("id").distinct(), "id", "left_semi")
+    # Films named by one event are judged relationally; only the others need the ordered fold.
+    counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    single = counted.filter(F.col("_events") == 1).drop("_events")
+    fold_in = counted.filter(F.col("_events") > 1).drop("_events")
+    named = films.join(fold_in.select("id").distinct(), "id", "left_semi")
     film_rows = named.select(
         F.lit(0).alias("rec"), "id",
         F.lit(None).cast("timestamp_ntz").alias("app_t"), F.lit(None).cast("int").alias("kind"),
@@ -232,5 +238,6 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.coalesce(is_blank_text(F.col("title")), F.lit(False)).alias("tb"),
         F.coalesce(is_blank_text(F.col("description")), F.lit(False)).alias("db"),
     )
-    fold = run_fold(fold_in, film_rows, num_partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = run_fold(fold_in, film_rows, num_partitions)
+    fold = folded.unionByName(apply_single_events(single, films)).persist(StorageLevel.MEMORY_AND_DISK)
     return fold, settled

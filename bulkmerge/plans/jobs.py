@@ -284,19 +284,17 @@ def notify_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     r, _, _ = _payload_run(spark, base_dir)
     messages, rejected = _import_messages(r)
+    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
     cols = ["import_id", "movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
     out = new_dir(spark, "notify")
-    sent = _write_per_import(messages.select(*cols), f"{out}/outbox").select(*cols)
+    sent = _write_per_import(messages.select(*cols).repartition("import_id"), f"{out}/outbox").select(*cols)
     _write(rejected.select("import_id", "movie_id", "recipient_pos", "email"), f"{out}/rejected")
-    _write(_log_rows(sent, messages), f"{out}/log")
+    _write(_log_rows(messages), f"{out}/log")
     return sent
 
 
-def _log_rows(sent: DataFrame, messages: DataFrame) -> DataFrame:
-    times = messages.select("import_id", "movie_id", "recipient_pos", F.col("app_t").alias("created_at"))
-    rows = sent.select("import_id", "movie_id", "recipient_pos", "email").join(
-        times, ["import_id", "movie_id", "recipient_pos"]
-    )
+def _log_rows(messages: DataFrame) -> DataFrame:
+    rows = messages.select("import_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at"))
     return notify.log_rows(rows, ["import_id", "movie_id", "recipient_pos"]).select(
         "id", "import_id", "movie_id", "recipient_pos", "email", "created_at"
     )
@@ -305,10 +303,7 @@ def _log_rows(sent: DataFrame, messages: DataFrame) -> DataFrame:
 def log_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     r, _, _ = _payload_run(spark, base_dir)
     messages, _ = _import_messages(r)
-    rows = messages.select("import_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at"))
-    return notify.log_rows(rows, ["import_id", "movie_id", "recipient_pos"]).select(
-        "id", "import_id", "movie_id", "recipient_pos", "email", "created_at"
-    )
+    return _log_rows(messages)
 
 
 def import_with_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
