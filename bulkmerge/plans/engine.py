@@ -223,6 +223,7 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
     )
     # Films named by one event are judged relationally; only the others need the ordered fold.
     counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     single = counted.filter(F.col("_events") == 1).drop("_events")
     fold_in = counted.filter(F.col("_events") > 1).drop("_events")
     named = films.join(fold_in.select("id").distinct(), "id", "left_semi")
