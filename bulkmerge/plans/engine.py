@@ -150,9 +150,16 @@ class ImportResult:
         return latest.select("app_id", "import_id", "app_t", "id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS])
 
 
-def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None = None) -> ImportResult:
+def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None = None,
+                 relational_singles: bool = False) -> ImportResult:
     """Apply all events to `films` in event order; see the module docstring.
 
+    With `relational_singles`, films named by exactly one event are judged
+    with Column expressions and only the others go through the ordered fold.
+    That keeps most rows in the JVM but costs one more shuffle of the events
+    and one more join of the catalogue; measured on the sample tables the
+    single ordered pass is faster, so it is off by default.
+
     The fold first runs with the batches voided by type errors and id-less
     entries only.  If it meets no running batch with two new-valid entries for
     an absent id, that voiding is already the unique fixpoint; otherwise the
@@ -160,14 +167,14 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
     """
     ev = with_flags(events.select(*EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     first_fatal, fatal_keys = static_fatal_batches(ev)
-    fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions)
+    fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
     conflict = fold.filter(
         (F.col("out") == "E") & (F.col("action") == "fatal") & (F.col("kind") == KIND_PAYLOAD)
     )
     if not conflict.isEmpty():
         fold.unpersist()
         first_fatal, fatal_keys = resolve_fatal_batches(ev, films.select("id"))
-        fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions)
+        fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
     finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
     outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
@@ -178,7 +185,7 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
 
 
 def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: DataFrame,
-          num_partitions: int | None) -> tuple[DataFrame, DataFrame]:
+          num_partitions: int | None, relational_singles: bool) -> tuple[DataFrame, DataFrame]:
     """Classify voided and id-less entries, fold the rest; returns (persisted fold, settled outcomes)."""
     entries = ev.filter(F.col("kind") != KIND_EDIT)
     flagged = entries.join(first_fatal, "app_id", "left").join(
@@ -211,7 +218,7 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.col("title").isNotNull().alias("has_title"),
         F.col("description").isNotNull().alias("has_description"),
         F.col("rating").alias("entry_rating"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     to_fold = classified.filter(F.col("action").isNull()).select(*ev.columns).unionByName(
         ev.filter((F.col("kind") == KIND_EDIT) & F.col("id").isNotNull())
     )
@@ -221,11 +228,13 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
-    # Films named by one event are judged relationally; only the others need the ordered fold.
-    counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    single = counted.filter(F.col("_events") == 1).drop("_events")
-    fold_in = counted.filter(F.col("_events") > 1).drop("_events")
+    single = None
+    if relational_singles:
+        # Films named by one event are judged relationally; only the others need the ordered fold.
+        counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
+        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        single = counted.filter(F.col("_events") == 1).drop("_events")
+        fold_in = counted.filter(F.col("_events") > 1).drop("_events")
     named = films.join(fold_in.select("id").distinct(), "id", "left_semi")
     film_rows = named.select(
         F.lit(0).alias("rec"), "id",
@@ -240,5 +249,7 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.coalesce(is_blank_text(F.col("description")), F.lit(False)).alias("db"),
     )
     folded = run_fold(fold_in, film_rows, num_partitions)
-    fold = folded.unionByName(apply_single_events(single, films)).persist(StorageLevel.MEMORY_AND_DISK)
+    if single is not None:
+        folded = folded.unionByName(apply_single_events(single, films))
+    fold = folded.persist(StorageLevel.MEMORY_AND_DISK)
     return fold, settled

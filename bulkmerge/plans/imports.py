@@ -34,11 +34,12 @@ def typed_line_entries(entry_lines: DataFrame) -> DataFrame:
     return coerce_fields(line_elements(lines).drop("element"))
 
 
-def payload_import(films: DataFrame, payloads: DataFrame, size: int = BATCH_SIZE, overlap: bool = False) -> ImportResult:
+def payload_import(films: DataFrame, payloads: DataFrame, size: int = BATCH_SIZE, overlap: bool = False,
+                   relational_singles: bool = False) -> ImportResult:
     """Apply accepted bodies in (received_at, import_id) order, batch after batch."""
     entries = typed_payload_entries(payloads)
     batched = assign_overlapping_batches(entries, size) if overlap else assign_batches(entries, size)
-    return apply_events(films, payload_events(batched))
+    return apply_events(films, payload_events(batched), relational_singles=relational_singles)
 
 
 def line_import(films: DataFrame, entry_lines: DataFrame, size: int = BATCH_SIZE) -> ImportResult:
@@ -49,9 +50,10 @@ def line_import(films: DataFrame, entry_lines: DataFrame, size: int = BATCH_SIZE
     return apply_events(films, line_events(batched))
 
 
-def edit_import(films: DataFrame, film_edits: DataFrame) -> ImportResult:
+def edit_import(films: DataFrame, film_edits: DataFrame, relational_singles: bool = False) -> ImportResult:
     """Apply distinct direct edits per film in (edited_at, edit_id) order."""
-    return apply_events(films, edit_events(film_edits.dropDuplicates(["edit_id"])))
+    return apply_events(films, edit_events(film_edits.dropDuplicates(["edit_id"])),
+                        relational_singles=relational_singles)
 
 
 def replay_import(films: DataFrame, payloads: DataFrame, import_runs: DataFrame) -> ImportResult:

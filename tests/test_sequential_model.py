@@ -71,11 +71,12 @@ def distinct_edits(base):
     return sorted((e for e in seen.values() if e["film_id"] is not None), key=lambda e: (e["edited_at"], e["edit_id"]))
 
 
+@pytest.mark.parametrize("singles", [False, True])
 @pytest.mark.parametrize("name", DATASETS)
-def test_payload_import(spark, data_root, name):
+def test_payload_import(spark, data_root, name, singles):
     base = f"{data_root}/{name}"
     films, payloads = load(spark, base, "films", "payloads")
-    r = payload_import(films, payloads)
+    r = payload_import(films, payloads, relational_singles=singles)
     cat = model.Catalogue(rows(f"{base}/films.parquet"))
     for p in accepted(base):
         cat.apply_import(p["import_id"], p["received_at"], model.payload_batches(p["body"]))
@@ -115,11 +116,12 @@ def test_line_import_quarantines(spark, data_root, name):
     assert q == cat.quarantine
 
 
+@pytest.mark.parametrize("singles", [False, True])
 @pytest.mark.parametrize("name", DATASETS)
-def test_direct_edits(spark, data_root, name):
+def test_direct_edits(spark, data_root, name, singles):
     base = f"{data_root}/{name}"
     films, edits = load(spark, base, "films", "film_edits")
-    r = edit_import(films, edits)
+    r = edit_import(films, edits, relational_singles=singles)
     cat = model.Catalogue(rows(f"{base}/films.parquet"))
     actions = {e["edit_id"]: cat.apply_edit(e) for e in distinct_edits(base)}
     assert film_map(r.snapshot) == model_map(cat)
