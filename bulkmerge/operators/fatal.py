@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bulkmerge.session import work_dir
+
 ORDER_COLS = ["app_t", "kind", "app_seq", "app_id", "batch_index"]
 
 
@@ -74,6 +76,7 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
         new_valid.unpersist()
         fatal_keys = candidates.select("app_id", "batch_index", "id").limit(0)
         return _first_fatal(static), fatal_keys
+    work_dir(events.sparkSession)
     dynamic_creators = dynamic_creators.persist(StorageLevel.MEMORY_AND_DISK)
     static_creators = static_creators.persist(StorageLevel.MEMORY_AND_DISK)
     static = static.persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +96,8 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
             .select("app_id", "batch_index", "id")
         )
         grown = static.unionByName(fatal_keys.select("app_id", "batch_index")).distinct()
-        grown = grown.persist(StorageLevel.MEMORY_AND_DISK)
+        # A reliable checkpoint keeps each round's lineage short and survives executor loss.
+        grown = grown.checkpoint(eager=True)
         new_size = grown.count()
         if new_size == size:
             fatal_keys = fatal_keys.persist(StorageLevel.MEMORY_AND_DISK)

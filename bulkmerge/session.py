@@ -24,8 +24,8 @@ def work_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and written intermediate tables.
 
     Uses the cluster's `spark.checkpoint.dir` (a shared, fault-tolerant folder).
-    Only when the session has none, as in local tests, a fresh folder is made
-    and registered as the checkpoint directory.
+    Only a local session without one (as in tests) gets a fresh folder of its
+    own; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +35,11 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: point it at shared, fault-tolerant storage "
+            "(for example an HDFS or object-store folder) before running bulkmerge jobs"
+        )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="bulkmerge-"))
     return sc.getCheckpointDir()
 
