@@ -156,9 +156,10 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
 
     With `relational_singles`, films named by exactly one event are judged
     with Column expressions and only the others go through the ordered fold.
-    That keeps most rows in the JVM but costs one more shuffle of the events
-    and one more join of the catalogue; measured on the sample tables the
-    single ordered pass is faster, so it is off by default.
+    That keeps those rows in the JVM but costs one more shuffle of the events
+    and one more join of the catalogue, which pays off when nearly every film
+    is named once (bulk loads and backfills: about 25% faster there, about
+    45% slower on imports where a quarter of the films repeat).
 
     The fold first runs with the batches voided by type errors and id-less
     entries only.  If it meets no running batch with two new-valid entries for

@@ -80,6 +80,10 @@ def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
-def typed_import(films: DataFrame, entries: DataFrame, size: int = BATCH_SIZE) -> ImportResult:
-    """Apply already typed entries (import_id, received_at, entry_index, fields, type_error)."""
-    return apply_events(films, payload_events(assign_batches(entries, size)))
+def typed_import(films: DataFrame, entries: DataFrame, size: int = BATCH_SIZE,
+                 relational_singles: bool = False) -> ImportResult:
+    """Apply already typed entries (import_id, received_at, entry_index, fields, type_error).
+
+    Pass `relational_singles=True` when entries name mostly distinct films.
+    """
+    return apply_events(films, payload_events(assign_batches(entries, size)), relational_singles=relational_singles)
