@@ -191,7 +191,7 @@ def heavy_ids(entries: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their names.
 _WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 

@@ -84,7 +84,7 @@ def update_ledger(ledger: DataFrame, messages: DataFrame, imports: DataFrame, fi
     )
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their names.
 IMPORT_ATTEMPTS_SQL = """
 SELECT import_id,
        min(started_at) AS started_at,

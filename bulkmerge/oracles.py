@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) per query name, for queries that plain SQL states exactly.
+"""Expected-result SQL (DuckDB dialect) per query name, for queries that plain SQL states exactly.
 
 Each statement runs over the catalogue tables registered as views under their
 table names.  The SQL itself lives beside the operator it checks.

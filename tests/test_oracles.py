@@ -1,4 +1,4 @@
-"""Queries with reference SQL agree with DuckDB over the same tables."""
+"""Queries agree with their expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
