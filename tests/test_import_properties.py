@@ -1,5 +1,7 @@
 """Random small imports: the Spark import equals the sequential model, and keys stay unique."""
 
+# All ids, titles, addresses and bodies below are made up for these tests.
+
 from __future__ import annotations
 
 import json

@@ -1,5 +1,7 @@
 """Streams over several landed files agree with the batch jobs, across restarts and replays."""
 
+# All ids, titles, addresses and bodies below are made up for these tests.
+
 from __future__ import annotations
 
 import json
