@@ -537,3 +537,26 @@ def catalogue_versions(spark: SparkSession, base_dir: str) -> DataFrame:
         "action",
         *STATE,
     )
+
+
+def timeline_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriber messages for every change of the interleaved timeline.
+
+    Payload and line imports notify once per (import, film) with the film as it
+    stood right after that import; a direct edit notifies with the film right
+    after the edit.  Blank addresses are not sent.  `event_id` is the import id
+    or the edit id as text.
+    """
+    films, payloads, lines, edits = load(spark, base_dir, "films", "payloads", "entry_lines", "film_edits")
+    r = timeline_import(films, payloads, lines, edits)
+    after_imports = r.state_after_application().select(
+        F.lit("import").alias("source"), F.col("import_id").alias("event_id"), "id", "title", "subscriber_emails",
+    )
+    after_edits = r.changes.filter(F.col("kind") == KIND_EDIT).select(
+        F.lit("edit").alias("source"), F.col("app_seq").cast("string").alias("event_id"),
+        "id", "title", "subscriber_emails",
+    )
+    messages, _ = notify.messages_for(after_imports.unionByName(after_edits), ["source", "event_id"])
+    return messages.select(
+        "source", "event_id", "movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"
+    )
