@@ -37,7 +37,11 @@ def plan_batches(counts: DataFrame, size=10000) -> DataFrame:
     n_batches = ((n + size - 1) / size).cast("bigint")
     return (
         counts.filter(n > 0)
-        .select("import_id", n.alias("n"), F.explode(F.sequence(F.lit(0).cast("bigint"), n_batches - 1)).alias("batch_index"))
+        .select(
+            "import_id",
+            n.alias("n"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), n_batches - 1)).alias("batch_index"),
+        )
         .select(
             "import_id",
             "batch_index",

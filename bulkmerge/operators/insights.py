@@ -14,10 +14,12 @@ LATENESS_CHUNK = 1 << 16
 
 
 def seconds_between(start, end):
+    """Seconds, with microsecond precision, from column `start` to column `end`."""
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})") / F.lit(1e6)
 
 
 def error_counts_by_rule(errors: DataFrame) -> DataFrame:
+    """Validation failures per import rule over all staged entries."""
     prefix = "^" + ERROR_PREFIX + r"[0-9]+: "
     return errors.groupBy("rule_order").agg(
         F.first(F.regexp_replace("message", prefix, "")).alias("rule"),
@@ -27,6 +29,7 @@ def error_counts_by_rule(errors: DataFrame) -> DataFrame:
 
 
 def import_latency(imports: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per accepted import with runs: seconds queued before the first run and seconds until its finish."""
     j = imports.select("import_id", "received_at").join(tracked, "import_id")
     return j.select(
         "import_id",
@@ -37,6 +40,7 @@ def import_latency(imports: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def notifications_per_recipient(log: DataFrame) -> DataFrame:
+    """Per normalised address: messages, distinct films, first and last send."""
     n = log.select(normalise_email(F.col("email")).alias("email"), "movie_id", "created_at").filter(
         F.col("email").isNotNull()
     )
@@ -59,6 +63,7 @@ def subscriptions(films: DataFrame) -> DataFrame:
 
 
 def recipient_films(films: DataFrame) -> DataFrame:
+    """Per normalised address: the sorted ids of the films listing it."""
     return subscriptions(films).groupBy("email").agg(
         F.sort_array(F.collect_list("id")).alias("film_ids"), F.count(F.lit(1)).alias("films")
     )
@@ -108,6 +113,7 @@ def entry_lateness(lines: DataFrame) -> DataFrame:
 
 
 def redelivered_lines(entry_lines: DataFrame) -> DataFrame:
+    """JSON lines delivered more than once, with their copy counts."""
     return (
         entry_lines.groupBy("import_id", "entry_index")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("landed_at"))
@@ -131,6 +137,7 @@ def resubmitted_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def dropped_subscribers(log: DataFrame, films: DataFrame) -> DataFrame:
+    """Addresses notified about a film that are no longer on its subscriber list."""
     n = log.select("movie_id", normalise_email(F.col("email")).alias("email"), "created_at").filter(
         F.col("email").isNotNull()
     )
@@ -168,6 +175,7 @@ def approx_distinct_recipients(films: DataFrame, log: DataFrame, rsd: float = 0.
 
 
 def approx_run_duration_quantiles(runs: DataFrame, accuracy: int = 1000000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of job attempt durations."""
     d = runs.filter(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull()).select(
         seconds_between("started_at", "finished_at").alias("d")
     )

@@ -69,7 +69,9 @@ def apply_single_events(events: DataFrame, films: DataFrame) -> DataFrame:
     status = F.when(is_edit, edit_status).otherwise(import_status)
     new = {k: F.when(exists, patched[k]).otherwise(F.col(k)) for k in _FIELDS}
     new["publishing_status"] = status
-    new["tb"] = F.when(F.col("title").isNotNull(), F.col("tb")).otherwise(F.when(exists, old_tb).otherwise(F.lit(False)))
+    new["tb"] = F.when(F.col("title").isNotNull(), F.col("tb")).otherwise(
+        F.when(exists, old_tb).otherwise(F.lit(False))
+    )
     new["db"] = F.when(F.col("description").isNotNull(), F.col("db")).otherwise(
         F.when(exists, old_db).otherwise(F.lit(False))
     )

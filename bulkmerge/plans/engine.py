@@ -181,7 +181,10 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
     outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
     changes = fold.filter(
         (F.col("out") == "E") & F.col("action").isin("insert", "update", "created", "edited")
-    ).select("app_id", "import_id", "kind", "app_seq", "app_t", "batch_index", "entry_index", "id", "action", *STATE_COLUMNS)
+    ).select(
+        "app_id", "import_id", "kind", "app_seq", "app_t", "batch_index", "entry_index", "id", "action",
+        *STATE_COLUMNS,
+    )
     return ImportResult(snapshot=snapshot, outcomes=outcomes, changes=changes, first_fatal=first_fatal, fold=fold)
 
 

@@ -65,7 +65,9 @@ def replay_import(films: DataFrame, payloads: DataFrame, import_runs: DataFrame)
     return apply_events(films, run_events(batched))
 
 
-def timeline_import(films: DataFrame, payloads: DataFrame, entry_lines: DataFrame, film_edits: DataFrame) -> ImportResult:
+def timeline_import(
+    films: DataFrame, payloads: DataFrame, entry_lines: DataFrame, film_edits: DataFrame
+) -> ImportResult:
     """Payload imports, line imports and direct edits interleaved in time order."""
     p = payload_events(assign_batches(typed_payload_entries(payloads), BATCH_SIZE))
     typed = typed_line_entries(entry_lines)

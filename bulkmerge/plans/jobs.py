@@ -61,11 +61,13 @@ def stage_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level element count of every accepted body, the entry count stored on the ledger."""
     (payloads,) = load(spark, base_dir, "payloads")
     return src.count_entries(src.accepted_payloads(payloads))
 
 
 def explode_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per element of every accepted body, numbered from 1, with its JSON type and text."""
     (payloads,) = load(spark, base_dir, "payloads")
     return src.explode_entries(src.accepted_payloads(payloads))
 
@@ -83,21 +85,25 @@ def coerce_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch of every typed entry (bodies and lines) for the default batch size of 10,000."""
     typed = _all_typed(spark, base_dir).select("import_id", "entry_index")
     return assign_batches(typed, BATCH_SIZE)
 
 
 def plan_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index ranges of each accepted body's batches, as a serial batch loop would visit them."""
     (payloads,) = load(spark, base_dir, "payloads")
     return _plan_batches(src.count_entries(src.accepted_payloads(payloads)), BATCH_SIZE)
 
 
 def track_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per import: first start of any attempt, finish of the latest finished attempt, attempts, failures."""
     (runs,) = load(spark, base_dir, "import_runs")
     return ledger.track_import(runs)
 
 
 def import_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted import with runs: seconds queued before the first run and seconds until its finish."""
     payloads, runs = load(spark, base_dir, "payloads", "import_runs")
     return insights.import_latency(src.accepted_payloads(payloads), ledger.track_import(runs))
 
@@ -113,24 +119,29 @@ def _judged(spark: SparkSession, base_dir: str, with_type_errors: bool = False)
 
 
 def match_existing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each typed entry matched to the stored film with the same canonical id, with the stored values."""
     j = _judged(spark, base_dir)
     return j.select("import_id", "entry_index", "id", "already_exists", *judge.OLD.values())
 
 
 def validate_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each typed entry passes the import rules when judged alone against the catalogue."""
     return _judged(spark, base_dir).select("import_id", "entry_index", "already_exists", "is_valid")
 
 
 def explain_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbered validation messages, one per broken rule, for entries judged alone."""
     return judge.explain_errors(_judged(spark, base_dir))
 
 
 def initial_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Starting status of every entry that would create a film, from its published flag."""
     j = _judged(spark, base_dir).filter(F.col("id").isNotNull() & ~F.col("already_exists"))
     return j.select("import_id", "entry_index", "id", status_of(F.col("published")).alias("publishing_status"))
 
 
 def patch_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries for stored films merged into the stored row: given values replace, nulls keep."""
     j = _judged(spark, base_dir).filter(F.col("already_exists"))
     return j.select(
         "import_id", "entry_index", "id",
@@ -139,16 +150,19 @@ def patch_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def next_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status transition of every entry for a stored film under the import's flag rule."""
     j = _judged(spark, base_dir).filter(F.col("already_exists"))
     return j.select("import_id", "entry_index", "id", "old_status", "new_status")
 
 
 def detect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each valid entry for a stored film would change any stored value."""
     j = _judged(spark, base_dir).filter(F.col("already_exists") & F.col("is_valid"))
     return j.select("import_id", "entry_index", "id", "is_changed")
 
 
 def route_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """fatal, reject, insert, update or unchanged for each entry judged alone."""
     films, payloads = load(spark, base_dir, "films", "payloads")
     return judge.route_entries(typed_payload_entries(payloads), films)
 
@@ -160,14 +174,17 @@ def _judged_batched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pick_one_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Winner among the changing valid entries of one film within one batch (highest index)."""
     return judge.pick_one_per_key(_judged_batched(spark, base_dir))
 
 
 def upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows each batch would write when applied alone to the stored catalogue."""
     return judge.upsert_batch(_judged_batched(spark, base_dir))
 
 
 def error_counts_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation failures per import rule over all staged entries."""
     return insights.error_counts_by_rule(judge.explain_errors(_judged(spark, base_dir)))
 
 
@@ -199,11 +216,13 @@ def import_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every entry in the sequential batched import (insert ... skipped)."""
     r, _, _ = _payload_run(spark, base_dir)
     return r.outcomes.select("import_id", "entry_index", "batch_index", "id", "action")
 
 
 def insert_new(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films the sequential import created, as inserted."""
     r, _, _ = _payload_run(spark, base_dir)
     return r.changes.filter(F.col("action") == "insert").select(
         "import_id", "id", "title", "description", "rating", "publishing_status", "subscriber_emails",
@@ -212,6 +231,7 @@ def insert_new(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every update the sequential import applied, with the row right after its batch."""
     r, _, _ = _payload_run(spark, base_dir)
     return r.changes.filter(F.col("action") == "update").select("import_id", "batch_index", "id", *STATE)
 
@@ -221,11 +241,13 @@ def _changed_keys(r: ImportResult) -> DataFrame:
 
 
 def changed_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (import, film) pairs that an import inserted or updated: the change feed."""
     r, _, _ = _payload_run(spark, base_dir)
     return _changed_keys(r)
 
 
 def status_counts_after_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films per publishing status after all staged imports, the headline check of an import."""
     r, _, _ = _payload_run(spark, base_dir)
     return r.snapshot.groupBy("publishing_status").agg(F.count(F.lit(1)).alias("films"))
 
@@ -245,17 +267,20 @@ def _differences(before: DataFrame, after_touched: DataFrame, with_updated_at: b
 
 
 def net_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films whose values differ between the stored catalogue and the catalogue after all imports."""
     r, films, _ = _payload_run(spark, base_dir)
     finals = r.fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     return _differences(films, finals, with_updated_at=False)
 
 
 def collect_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each import's validation messages in (batch, entry, rule) order, as stored on the ledger."""
     r, _, payloads = _payload_run(spark, base_dir)
     return ledger.collect_errors(r.errors(), src.accepted_payloads(payloads))
 
 
 def summarize_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per import: entries by outcome, message count and whether every batch ran."""
     r, _, payloads = _payload_run(spark, base_dir)
     accepted = src.accepted_payloads(payloads)
     msgs = ledger.collect_errors(r.errors(), accepted)
@@ -263,6 +288,7 @@ def summarize_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_after_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The import ledger after the imports ran: messages appended, start and finish set; written out."""
     r, _, payloads = _payload_run(spark, base_dir)
     led, _ = src.stage_ledger(payloads)
     accepted = src.accepted_payloads(payloads).select("import_id", F.col("received_at").alias("run_time"))
@@ -301,22 +327,26 @@ def _log_rows(messages: DataFrame) -> DataFrame:
 
 
 def log_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New notification log rows with ids stable across reruns."""
     r, _, _ = _payload_run(spark, base_dir)
     messages, _ = _import_messages(r)
     return _log_rows(messages)
 
 
 def import_with_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue after all imports with batches of 333 that share their boundary entry."""
     r, _, _ = _payload_run(spark, base_dir, size=333, overlap=True)
     return r.snapshot.select(*FILM_COLUMNS)
 
 
 def replay_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rebuilt by re-applying every finished run with its own batch size and start time."""
     films, payloads, runs = load(spark, base_dir, "films", "payloads", "import_runs")
     return replay_import(films, payloads, runs).snapshot.select(*FILM_COLUMNS)
 
 
 def catalogue_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue after payload imports, line imports and direct edits interleaved in time order."""
     films, payloads, lines, edits = load(spark, base_dir, "films", "payloads", "entry_lines", "film_edits")
     return timeline_import(films, payloads, lines, edits).snapshot.select(*FILM_COLUMNS)
 
@@ -344,6 +374,7 @@ def _quarantine(r: ImportResult) -> DataFrame:
 
 
 def quarantine_fatal_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-import entries set aside as fatal, with the reason."""
     return _quarantine(_line_run(spark, base_dir))
 
 
@@ -381,17 +412,20 @@ def _rejected_edits(r: ImportResult, edits: DataFrame) -> DataFrame:
 
 
 def rejected_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct edits refused because the edited film would break a record rule, with the rules broken."""
     r, _, edits = _edit_run(spark, base_dir)
     return _rejected_edits(r, edits)
 
 
 def capture_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films that direct edits created or changed, by comparing the catalogue before and after."""
     r, films, _ = _edit_run(spark, base_dir)
     finals = r.fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     return _differences(films, finals, with_updated_at=True)
 
 
 def notify_edit_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages for subscribers of every film a direct edit created or changed; outbox and log written."""
     r, _, _ = _edit_run(spark, base_dir)
     changed = r.changes.filter(F.col("kind") == KIND_EDIT).select(
         F.col("app_seq").alias("edit_id"), "id", "title", "subscriber_emails", "app_t"
@@ -409,6 +443,7 @@ def notify_edit_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def set_published(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct-edit publish rule applied to each edit of a stored film."""
     films, edits = load(spark, base_dir, "films", "film_edits")
     return quality.set_published(edits.dropDuplicates(["edit_id"]), films)
 
@@ -416,47 +451,56 @@ def set_published(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue audits
 
 def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue films breaking the record rules (presence, numericality, inclusion)."""
     (films,) = load(spark, base_dir, "films")
     return quality.validate_records(films)
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows breaking the table constraints (not-null, rating range, status list)."""
     (films,) = load(spark, base_dir, "films")
     return quality.check_constraints(films)
 
 
 def audit_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record-rule and constraint violations in one report, written out."""
     (films,) = load(spark, base_dir, "films")
     out = new_dir(spark, "audit")
     return _write(quality.audit_films(films), f"{out}/violations")
 
 
 def filter_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published films (status exactly 'published'), filtered at the scan."""
     (films,) = load(spark, base_dir, "films")
     return quality.filter_status(films, "published")
 
 
 def find_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Film ids named by two or more entries of the same import."""
     (payloads,) = load(spark, base_dir, "payloads")
     return quality.find_duplicate_keys(typed_payload_entries(payloads))
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notification log rows naming no film of the catalogue."""
     log, films = load(spark, base_dir, "notification_log", "films")
     return quality.find_orphans(log, films)
 
 
 def fetch_changed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows of the films the notification log names, each once."""
     films, log = load(spark, base_dir, "films", "notification_log")
     return quality.fetch_changed(films, log.select(F.col("movie_id").alias("id")))
 
 
 def fan_out_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per subscriber list element, in list order, repeats kept."""
     (films,) = load(spark, base_dir, "films")
     return notify.fan_out_recipients(films, ["id"]).select("id", "recipient_pos", "email")
 
 
 def render_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sender, subject, text and escaped HTML of the change message for every film."""
     (films,) = load(spark, base_dir, "films")
     return notify.render_messages(films)
 
@@ -464,55 +508,66 @@ def render_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def notifications_per_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalised address: messages, distinct films, first and last send."""
     (log,) = load(spark, base_dir, "notification_log")
     return insights.notifications_per_recipient(log)
 
 
 def recipient_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalised address: the sorted ids of the films listing it."""
     (films,) = load(spark, base_dir, "films")
     return insights.recipient_films(films)
 
 
 def hot_keys_per_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per import, the film id its entries name most often, with its share."""
     return insights.hot_keys_per_import(_all_typed(spark, base_dir))
 
 
 def entry_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line import: lines that landed after later-positioned lines, and the largest delay."""
     (lines,) = load(spark, base_dir, "entry_lines")
     return insights.entry_lateness(distinct_lines(lines))
 
 
 def redelivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON lines delivered more than once, with their copy counts."""
     (lines,) = load(spark, base_dir, "entry_lines")
     return insights.redelivered_lines(lines)
 
 
 def resubmitted_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bodies submitted under two or more import ids."""
     (payloads,) = load(spark, base_dir, "payloads")
     return insights.resubmitted_payloads(payloads)
 
 
 def dropped_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses notified about a film that are no longer on its subscriber list."""
     log, films = load(spark, base_dir, "notification_log", "films")
     return insights.dropped_subscribers(log, films)
 
 
 def subscriber_list_hygiene(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films whose subscriber lists hold blank, repeated or unnormalised addresses."""
     (films,) = load(spark, base_dir, "films")
     return insights.subscriber_list_hygiene(films)
 
 
 def approx_distinct_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct reachable or reached addresses (HyperLogLog++)."""
     films, log = load(spark, base_dir, "films", "notification_log")
     return insights.approx_distinct_recipients(films, log)
 
 
 def approx_run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of job attempt durations."""
     (runs,) = load(spark, base_dir, "import_runs")
     return insights.approx_run_duration_quantiles(runs)
 
 
 def approx_heavy_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films named by an outsized share of all entries, the hot keys of the merge."""
     return insights.heavy_ids(_all_typed(spark, base_dir))
 
 

@@ -22,17 +22,20 @@ def _source(base_dir: str, name: str) -> str:
 
 
 def stream_imports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed bodies imported continuously; returns the final snapshot of the stream."""
     out = new_dir(spark, "import-stream")
     return run_import_stream(spark, _source(base_dir, "payloads"), table_path(base_dir, "films"), out)
 
 
 def stream_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change sets released by the continuous import, each (import, film) exactly once."""
     out = new_dir(spark, "import-stream")
     run_import_stream(spark, _source(base_dir, "payloads"), table_path(base_dir, "films"), out)
     return run_change_release(spark, out)
 
 
 def stream_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages built continuously from released change sets; outbox, log and rejects written once."""
     out = new_dir(spark, "import-stream")
     run_import_stream(spark, _source(base_dir, "payloads"), table_path(base_dir, "films"), out)
     return run_notification_stream(spark, out)
@@ -61,13 +64,16 @@ def restart_import_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_typed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON lines typed continuously, each (import, entry) emitted once however often it lands."""
     return run_typed_lines_stream(spark, _source(base_dir, "entry_lines"), new_dir(spark, "line-stream"))
 
 
 def stream_run_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import start and finish times maintained continuously from the run log stream."""
     return run_run_tracking_stream(spark, _source(base_dir, "import_runs"), new_dir(spark, "run-stream"))
 
 
 def stream_direct_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct edits applied continuously, late edits re-derived in edit-time order."""
     out = new_dir(spark, "edit-stream")
     return run_edit_stream(spark, _source(base_dir, "film_edits"), table_path(base_dir, "films"), out)

@@ -78,7 +78,10 @@ def explode_elements(payloads: DataFrame) -> DataFrame:
         "received_at",
         F.posexplode(array_elements(F.col("value"))).alias("pos", "element"),
     ).select(
-        "import_id", "received_at", (F.col("pos") + 1).cast("bigint").alias("entry_index"), F.col("element").alias("value")
+        "import_id",
+        "received_at",
+        (F.col("pos") + 1).cast("bigint").alias("entry_index"),
+        F.col("element").alias("value"),
     )
 
 
