@@ -26,7 +26,7 @@ def available_jobs() -> dict:
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
                 if params[:2] == ["spark", "base_dir"] and len(params) == 2:
-                    out[name.removesuffix("_job")] = fn
+                    out[name] = fn
     return out
 
 

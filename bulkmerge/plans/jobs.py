@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bulkmerge.functions.rules import record_rule_violations
 from bulkmerge.functions.status import initial_status as status_of
 from bulkmerge.operators import insights, judge, ledger, notify, quality
-from bulkmerge.operators.batches import assign_batches, plan_batches as _plan_batches
+from bulkmerge.operators import batches as batch_ops
 from bulkmerge.plans.engine import KIND_EDIT, ImportResult
 from bulkmerge.plans.imports import (
     edit_import, line_import, load, payload_import, replay_import, timeline_import,
@@ -84,16 +84,16 @@ def coerce_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return _all_typed(spark, base_dir)
 
 
-def assign_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch of every typed entry (bodies and lines) for the default batch size of 10,000."""
     typed = _all_typed(spark, base_dir).select("import_id", "entry_index")
-    return assign_batches(typed, BATCH_SIZE)
+    return batch_ops.assign_batches(typed, BATCH_SIZE)
 
 
 def plan_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index ranges of each accepted body's batches, as a serial batch loop would visit them."""
     (payloads,) = load(spark, base_dir, "payloads")
-    return _plan_batches(src.count_entries(src.accepted_payloads(payloads)), BATCH_SIZE)
+    return batch_ops.plan_batches(src.count_entries(src.accepted_payloads(payloads)), BATCH_SIZE)
 
 
 def track_import(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def route_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _judged_batched(spark: SparkSession, base_dir: str) -> DataFrame:
     films, payloads = load(spark, base_dir, "films", "payloads")
-    typed = assign_batches(typed_payload_entries(payloads), BATCH_SIZE)
+    typed = batch_ops.assign_batches(typed_payload_entries(payloads), BATCH_SIZE)
     return judge.judged(typed, films)
 
 
