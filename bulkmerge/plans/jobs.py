@@ -21,6 +21,7 @@ from bulkmerge.plans.imports import (
     edit_import, line_import, load, payload_import, replay_import, timeline_import,
     typed_line_entries, typed_payload_entries,
 )
+from bulkmerge.plans.staging import stage_into
 from bulkmerge.session import new_dir
 from bulkmerge.sources import payloads as src
 from bulkmerge.sources.lines import distinct_lines
@@ -52,12 +53,13 @@ def check_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the import ledger (accepted bodies) and the refusal report; return the ledger."""
+    """Write the import ledger (accepted bodies) and the refusal report; return the ledger.
+
+    Staging goes through `stage_into`, so running it again on the same ledger
+    folder adds no rows.
+    """
     (payloads,) = load(spark, base_dir, "payloads")
-    led, refused = src.stage_ledger(payloads)
-    out = new_dir(spark, "staging")
-    _write(refused, f"{out}/refusals")
-    return _write(led, f"{out}/ledger")
+    return stage_into(spark, payloads, new_dir(spark, "staging"))
 
 
 def count_entries(spark: SparkSession, base_dir: str) -> DataFrame:

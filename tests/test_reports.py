@@ -53,3 +53,18 @@ def test_explode_entries_types_and_refusals(spark):
     assert sorted(r.id for r in ledger.collect()) == ["a", "d"]
     assert sorted((r.import_id, r.verdict) for r in refused.collect()) == [("b", "not_array"), ("c", "invalid_json")]
     assert all(r.entry_errors == [] and r.started_at is None for r in ledger.collect())
+
+
+def test_staging_again_adds_nothing(spark):
+    import tempfile
+
+    from bulkmerge.plans.staging import stage_into
+
+    configure(spark)
+    root = tempfile.mkdtemp(prefix="stage-test-")
+    first = payloads_df(spark, [("a", 0, [full_entry(1)]), ("b", 1, "{}"), ("a", 0, [full_entry(1)])])
+    assert sorted(r.id for r in stage_into(spark, first, root).collect()) == ["a"]
+    assert sorted(r.id for r in stage_into(spark, first, root).collect()) == ["a"]
+    more = payloads_df(spark, [("a", 0, [full_entry(1)]), ("c", 2, "[]")])
+    ledger = stage_into(spark, more, root)
+    assert sorted((r.id, r.entry_count) for r in ledger.collect()) == [("a", 1), ("c", 0)]
