@@ -17,9 +17,6 @@ def _is_number(schema: Column) -> Column:
     return schema.isin(*_NUMBER_SCHEMAS) | schema.startswith("DECIMAL")
 
 
-# The entry object's declared keys, each as a Variant (case-sensitive lookup; NULL when absent).
-_KEYS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in ENTRY_FIELDS) + ">"
-
 
 def _typed(key: str) -> Column:
     """Typed value of one key from its Variant and JSON type; NULL when it cannot be typed."""
@@ -45,7 +42,9 @@ def _typed(key: str) -> Column:
     raise ValueError(key)
 
 
-def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+def coerce_fields(
+    df: DataFrame, value_col: str = "value", fields: tuple[str, ...] = tuple(ENTRY_FIELDS)
+) -> DataFrame:
     """Replace the Variant column with typed fields and a `type_error` flag.
 
     A non-object element (or a NULL value: unparsable line) is a type error
@@ -54,33 +53,39 @@ def coerce_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     The object is read once into a struct of six Variants; each is typed from
     its own JSON type in one projection, and the error flag is derived from
     the typed values in the next, so no typing expression runs twice.
+    With `fields`, only those fields are typed (and `type_error` covers only
+    them); reports that need the film id alone skip the other five.
     """
+    wanted = [k for k in ENTRY_FIELDS if k in fields]
     keep = [c for c in df.columns if c != value_col]
-    keyed = df.select(*keep, F.try_variant_get(F.col(value_col), "$", _KEYS_STRUCT).alias("_keys"))
+    keys_struct = "struct<" + ", ".join(f"{k}: variant" for k in wanted) + ">"
+    keyed = df.select(*keep, F.try_variant_get(F.col(value_col), "$", keys_struct).alias("_keys"))
     raw = keyed.select(
         *keep,
         F.col("_keys").isNotNull().alias("_is_object"),
-        *[F.col(f"_keys.{k}").alias(f"_raw_{k}") for k in ENTRY_FIELDS],
+        *[F.col(f"_keys.{k}").alias(f"_raw_{k}") for k in wanted],
     )
     typed_in = raw.select(
         *keep, "_is_object",
-        *[F.col(f"_raw_{k}") for k in ENTRY_FIELDS],
-        *[F.schema_of_variant(F.col(f"_raw_{k}")).alias(f"_type_{k}") for k in ENTRY_FIELDS],
+        *[F.col(f"_raw_{k}") for k in wanted],
+        *[F.schema_of_variant(F.col(f"_raw_{k}")).alias(f"_type_{k}") for k in wanted],
     )
-    given = {k: F.col(f"_raw_{k}").isNotNull() & (F.col(f"_type_{k}") != "VOID") for k in ENTRY_FIELDS}
+    given = {k: F.col(f"_raw_{k}").isNotNull() & (F.col(f"_type_{k}") != "VOID") for k in wanted}
     typed = typed_in.select(
         *keep, "_is_object",
-        *[given[k].alias(f"_given_{k}") for k in ENTRY_FIELDS],
-        *[_typed(k).alias(f"_typed_{k}") for k in ENTRY_FIELDS],
+        *[given[k].alias(f"_given_{k}") for k in wanted],
+        *[_typed(k).alias(f"_typed_{k}") for k in wanted],
     )
     type_error = ~F.col("_is_object")
-    for k in ENTRY_FIELDS:
+    for k in wanted:
         type_error = type_error | (F.col(f"_given_{k}") & F.col(f"_typed_{k}").isNull())
     out = typed.select(
         *keep,
-        *[F.when(F.col(f"_given_{k}"), F.col(f"_typed_{k}")).alias(k) for k in ENTRY_FIELDS],
+        *[F.when(F.col(f"_given_{k}"), F.col(f"_typed_{k}")).alias(k) for k in wanted],
         type_error.alias("type_error"),
     )
-    return out.withColumn("rating", F.col("rating").cast("decimal(2,1)")).withColumn(
-        "subscriber_emails", F.col("subscriber_emails").cast("array<string>")
-    )
+    if "rating" in wanted:
+        out = out.withColumn("rating", F.col("rating").cast("decimal(2,1)"))
+    if "subscriber_emails" in wanted:
+        out = out.withColumn("subscriber_emails", F.col("subscriber_emails").cast("array<string>"))
+    return out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkmerge.operators.batches import assign_batches, assign_overlapping_batches
-from bulkmerge.operators.coerce import coerce_fields
+from bulkmerge.operators.coerce import ENTRY_FIELDS, coerce_fields
 from bulkmerge.plans.engine import (
     ImportResult, apply_events, edit_events, line_events, payload_events, run_events,
 )
@@ -17,7 +17,7 @@ from bulkmerge.sources.tables import read_table
 from bulkmerge.spec import BATCH_SIZE
 
 
-def typed_payload_entries(payloads: DataFrame) -> DataFrame:
+def typed_payload_entries(payloads: DataFrame, fields: tuple[str, ...] = tuple(ENTRY_FIELDS)) -> DataFrame:
     """Typed entries of accepted bodies: import_id, received_at, entry_index, fields, type_error.
 
     One task parses and explodes each body; the elements are then spread by
@@ -25,13 +25,13 @@ def typed_payload_entries(payloads: DataFrame) -> DataFrame:
     all tasks.
     """
     elements = explode_elements(payloads)
-    return coerce_fields(elements.repartition("import_id", "entry_index"))
+    return coerce_fields(elements.repartition("import_id", "entry_index"), fields=fields)
 
 
-def typed_line_entries(entry_lines: DataFrame) -> DataFrame:
+def typed_line_entries(entry_lines: DataFrame, fields: tuple[str, ...] = tuple(ENTRY_FIELDS)) -> DataFrame:
     """Typed entries of distinct JSON lines: import_id, entry_index, landed_at, fields, type_error."""
     lines = distinct_lines(entry_lines)
-    return coerce_fields(line_elements(lines).drop("element"))
+    return coerce_fields(line_elements(lines).drop("element"), fields=fields)
 
 
 def payload_import(films: DataFrame, payloads: DataFrame, size: int = BATCH_SIZE, overlap: bool = False,

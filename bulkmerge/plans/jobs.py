@@ -81,6 +81,14 @@ def _all_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.unionByName(q)
 
 
+def _all_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """import_id and typed film id of every entry (bodies and lines); only the id is typed."""
+    payloads, lines = load(spark, base_dir, "payloads", "entry_lines")
+    p = typed_payload_entries(payloads, fields=("id",)).select("import_id", "id")
+    q = typed_line_entries(lines, fields=("id",)).select("import_id", "id")
+    return p.unionByName(q)
+
+
 def coerce_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed fields of every entry of accepted bodies and distinct JSON lines."""
     return _all_typed(spark, base_dir)
@@ -480,7 +488,7 @@ def filter_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Film ids named by two or more entries of the same import."""
     (payloads,) = load(spark, base_dir, "payloads")
-    return quality.find_duplicate_keys(typed_payload_entries(payloads))
+    return quality.find_duplicate_keys(typed_payload_entries(payloads, fields=("id",)))
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -523,7 +531,7 @@ def recipient_films(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_keys_per_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per import, the film id its entries name most often, with its share."""
-    return insights.hot_keys_per_import(_all_typed(spark, base_dir))
+    return insights.hot_keys_per_import(_all_ids(spark, base_dir))
 
 
 def entry_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -570,7 +578,7 @@ def approx_run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_heavy_films(spark: SparkSession, base_dir: str) -> DataFrame:
     """Films named by an outsized share of all entries, the hot keys of the merge."""
-    return insights.heavy_ids(_all_typed(spark, base_dir))
+    return insights.heavy_ids(_all_ids(spark, base_dir))
 
 
 def catalogue_versions(spark: SparkSession, base_dir: str) -> DataFrame:
