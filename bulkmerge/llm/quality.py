@@ -23,13 +23,16 @@ BAD, GOOD, ABSTAIN = 0, 1, 2
 #: bounds, or of a text of fewer than LEAST_WORDS words, is an abstention.
 LABELLERS = {
     "repeats": (0.20, 0.05),  # words equal to the word before
-    "sameness": (0.80, 0.65),  # words that are not the first of their kind
+    "sameness": (0.60, 0.30),  # distinct words missing from those usual for the length
     "shouting": (0.50, 0.10),  # capitals among letters
     "symbols": (0.08, 0.04),  # marks other than sentence punctuation among characters
     "cells": (0.20, 0.02),  # words that are a lone table border
     "broken": (0.30, 0.10),  # words that end in a mark other than sentence punctuation
 }
 LEAST_WORDS = 8
+#: Bounds of a labeller's accuracy about bad and about good documents: each knows a part of the defects, and
+#: hardly ever objects to a good document.
+ACCURACY = {BAD: (0.05, 0.9), GOOD: (0.995, 0.9999)}
 
 #: Documents that the scorer learns from at most, and its hashed features.
 LEARNT_DOCUMENTS = 6_000
@@ -91,13 +94,12 @@ def votes(block: Block, words: Words) -> np.ndarray:
     order = np.lexsort((words.hashes, words.rows))
     again = np.zeros(len(order), dtype=bool)
     again[1:] = (words.hashes[order][1:] == words.hashes[order][:-1]) & (words.rows[order][1:] == words.rows[order][:-1])
-    # Long texts repeat common words by nature, so sameness counts against the root of the length.
-    expected = 1 - np.minimum(1, 12 / np.sqrt(np.maximum(words.counts, 1)))
-    sameness = _share(np.bincount(words.rows[order][again], minlength=words.n), words.counts)
+    distinct = words.counts - np.bincount(words.rows[order][again], minlength=words.n)
+    usual = np.minimum(words.counts, 6 * words.counts**0.6)  # vocabularies grow more slowly than texts
     sizes = np.diff(block.offsets)
     measures = (
         _share(words.total(words.same), words.counts),
-        np.maximum(sameness - expected / 2, 0),
+        1 - _share(distinct, usual),
         _share(_per_text(block, _CAPITAL[block.data]), _per_text(block, _LETTER[block.data])),
         _share(_per_text(block, _MARK[block.data]), sizes),
         _share(words.total(words.border), words.counts),
@@ -131,7 +133,7 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
         for label, weight in ((BAD, (1 - good) * counts), (GOOD, good * counts)):
             agree = (weight[:, None] * (patterns == label)).sum(axis=0) + 1
             against = (weight[:, None] * (patterns == 1 - label)).sum(axis=0) + 1
-            right[label] = np.clip(agree / (agree + against), 0.02, 0.999)
+            right[label] = np.clip(agree / (agree + against), *ACCURACY[label])
     return good
 
 
