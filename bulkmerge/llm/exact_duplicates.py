@@ -21,7 +21,7 @@ from .storage import small_or_shuffled, written
 from .text_blocks import binary
 
 #: Keys that a bucket may hold before it is split, and the most directory bits.
-BUCKET_KEYS = 20_000
+BUCKET_KEYS = 2_000
 DIRECTORY_BITS = 20
 #: Bytes of text a task holds before it hands its folded copies on.
 FOLDED_BYTES = 32 << 20
