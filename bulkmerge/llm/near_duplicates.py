@@ -32,9 +32,12 @@ SIMILARITY = 80
 #: The most frequent shingles whose counts order the prefixes: at most 4 MB to broadcast, at any input
 #: size. The order decides the work only; results are the same under any order.
 ORDERED = 1 << 18
-#: Longest extension of a prefix, and the cost of verifying a pair against reading one posting.
-MOST_NEEDED = 8
-VERIFY_COST = 30
+#: Matches asked of a text of n shingles: over n / 40, so that one shared passage seldom makes a candidate, and
+#: at most n / 20 or 8.
+LEAST_PER, MOST_PER, MOST_NEEDED = 40, 20, 8
+#: Other texts expected behind a shingle that is not frequent, and the cost of verifying a pair for each
+#: shingle of the text, against that of one posting.
+RARE, VERIFY_COST = 0.05, 0.05
 #: 64-bit words of a parity sketch.
 SKETCH = 8
 #: Shingles gathered by a task before it counts and hands on those it met repeatedly.
@@ -97,9 +100,10 @@ def prefix_of(tokens: np.ndarray, counts: np.ndarray, similarity: int) -> tuple[
         tokens, counts = tokens[order], counts[order]
     n = len(tokens)
     shortest = n - (n * similarity + 99) // 100 + 1
-    steps = np.arange(1, min(MOST_NEEDED, n - shortest + 1) + 1)
-    met = np.cumsum(counts[: shortest + len(steps) - 1])[shortest - 1 :]
-    need = int(steps[np.argmin(met * (1 + VERIFY_COST / steps))])
+    steps = np.arange(n // LEAST_PER + 1, min(max(MOST_NEEDED, n // MOST_PER + 1), n - shortest + 1) + 1)
+    met = np.cumsum(counts[: shortest + steps[-1] - 1] + RARE)[shortest + steps[0] - 2 :]
+    # Pairs with so many matches are at most all matches divided by that number.
+    need = int(steps[np.argmin(steps + met * (1 + n * VERIFY_COST / steps))])
     return tokens[: shortest + need - 1], need
 
 
@@ -195,9 +199,10 @@ def _may_link(x: str, y: str) -> Column:
     )
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The linked ones (a, b) of candidate pairs (a, b, matches)."""
+def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) looked at among (a, b, matches), without those `known`, and the linked ones of them."""
     side = lambda x: nodes.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}") for c in nodes.columns))
+    pairs = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
     kept = written(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
@@ -209,13 +214,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int) -
     ids = kept.select(F.col("doc_id_a").alias("doc_id")).union(kept.select("doc_id_b"))
     sets = written(_sets(docs, ids, words), "shingle_sets")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return written(
+    linked = written(
         kept.join(sets.toDF("a", "tokens_a"), "a")
         .join(sets.toDF("b", "tokens_b"), "b")
         .filter(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * SIMILARITY)
         .select("a", "b"),
         "linked_pairs",
     )
+    return kept.select("a", "b"), linked
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -241,10 +247,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     )
     postings = profiles.select(F.explode("prefix").alias("token"), "node")
     shared = postings.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo <> hi")
-    matches = written(
-        postings.join(shared.select("token").hint("shuffle_hash"), "token").distinct().join(nodes, "node"),
-        "shared_postings",
-    )
+    matches = written(postings.join(shared.select("token").hint("shuffle_hash"), "token").distinct(), "shared_postings")
+    # A text links only texts of 80% of its size or more, each of which asks for so many matches at least.
+    fewest = F.floor(F.ceil(F.col("n") * SIMILARITY / 100) / LEAST_PER) + 1
+    able = matches.groupBy("node").agg(F.count("*").alias("matches")).join(nodes, "node").filter(F.col("matches") >= fewest)
+    matches = written(matches.join(able.select("node", "common"), "node"), "able_postings")
 
     hubs = matches.groupBy("token").agg(F.max_by("node", F.struct("common", "node")).alias("hub"))
     spokes = (
@@ -254,18 +261,30 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         .groupBy(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         .agg(F.count("*").alias("matches"))
     )
-    labels = components(_verified(docs, spokes, nodes, words))
+    checked, links = _verified(docs, spokes, nodes, words)
+    labels = components(links)
 
-    placed = matches.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c <> d")
-    placed = written(placed.join(mixed.select("token"), "token", "left_semi"), "mixed_postings")
-    x, y = (placed.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch))) for k in "xy")
+    placed = written(
+        matches.join(labels, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component")),
+        "placed_postings",
+    )
+    mixed = written(
+        placed.groupBy("token")
+        .agg(*(f("component").alias(f"{f.__name__}_c") for f in (F.min, F.max)), F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("nodes"))
+        .filter("min_c <> max_c")
+        .select("token", "a", "b", "nodes"),
+        "mixed_tokens",
+    )
+    crowded = placed.join(mixed.filter("nodes > 2").select("token"), "token", "left_semi").join(nodes, "node")
+    x, y = (crowded.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch))) for k in "xy")
     across = (
         x.join(y, (x.token == y.token) & (F.col("component_x") < F.col("component_y")) & _may_link("_x", "_y"))
-        .groupBy(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
+        .union(mixed.filter("nodes = 2").select("a", "b"))
+        .groupBy("a", "b")
         .agg(F.count("*").alias("matches"))
     )
-    more = _verified(docs, across, nodes, words)
+    _, more = _verified(docs, across, nodes, words, known=checked)
     labels = components(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     grouped = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
