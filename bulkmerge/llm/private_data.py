@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .spans import Span, joined, sha256
@@ -130,6 +130,10 @@ def _scanned(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, _SCANNED)
 
 
+def _counts(held: dict[int, int]) -> pa.RecordBatch:
+    return pa.record_batch({"term": pa.array(held.keys(), pa.int64()), "documents": pa.array(held.values(), pa.int64())})
+
+
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, documents) over all documents, for `terms` and words that share a hash slot with one."""
     shift = 64 - SLOT_BITS
@@ -140,6 +144,7 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed.value).astype(bool)
+        held: dict[int, int] = {}
         for batch in batches:
             for block in blocks(batch.column(0)):
                 words, rows = word_hashes(block)
@@ -150,30 +155,41 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 fresh = np.ones(len(words), dtype=bool)
                 fresh[1:] = (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])
                 found, documents = np.unique(words[fresh], return_counts=True)
-                yield pa.record_batch({"term": found.view(np.int64), "documents": documents.astype(np.int64)})
+                for term, n in zip(found.view(np.int64).tolist(), documents.tolist()):
+                    held[term] = held.get(term, 0) + n
+            if len(held) > 500_000:
+                yield _counts(held)
+                held = {}
+        yield _counts(held)
 
     return docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """(value, term, share) of the words in `near` that disclose `disclosed` or more of a value's information."""
+    everything = docs.count()
+
+    def share(documents: str) -> Column:
+        """Mutual information of word and value by the value's own, if so many documents hold the word."""
+        mutual = F.log2(everything * F.col("together") / (F.col(documents) * F.col("with_value")))
+        return mutual / F.greatest(F.log2(everything / F.col("with_value")), F.lit(1e-9))
+
+    values = near.groupBy("value").agg(F.countDistinct("text_key").alias("with_value"))
+    # A word is in as many documents at least as it stands near values in; that alone rules out common words.
+    least = near.groupBy("term").agg(F.countDistinct("text_key").alias("near_values"))
     met = written(
         near.groupBy("value", "term")
         .agg(F.countDistinct("around").alias("surroundings"), F.countDistinct("text_key").alias("together"))
-        .filter(F.col("surroundings") >= MEETINGS),
+        .filter(F.col("surroundings") >= MEETINGS)
+        .join(values, "value")
+        .join(least, "term")
+        .filter(share("near_values") >= disclosed),
         "met_terms",
     )
-    values = near.groupBy("value").agg(F.countDistinct("text_key").alias("with_value"))
-    everything = docs.count()
-    counted = _documents_with(docs, met)
-    information = F.log2(everything / F.col("with_value"))
-    mutual = F.log2(everything * F.col("together") / (F.col("documents") * F.col("with_value")))
     return (
-        met.join(values, "value")
-        .join(counted, "term")
-        .withColumn("share", mutual / F.greatest(information, F.lit(1e-9)))
+        met.join(_documents_with(docs, met), "term")
+        .select("value", "term", share("documents").alias("share"))
         .filter(F.col("share") >= disclosed)
-        .select("value", "term", "share")
     )
 
 
