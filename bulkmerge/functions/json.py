@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bodies from this size on may exceed what one Variant holds; 128 MiB of Variant can take this little text.
+LARGE_TEXT = 16 << 20
+
 
 def parse_strict(text: Column) -> Column:
     """Parse `text` as exactly one JSON value (RFC 8259), else SQL NULL.
@@ -27,7 +30,8 @@ def with_parsed(df: DataFrame, text_col: str, out_col: str = "value") -> DataFra
 
     The digest, the wrapped parse and the unwrapping are separate projections,
     so each body is parsed once; Catalyst does not merge projections that
-    would repeat an expensive expression.
+    would repeat an expensive expression.  A valid text that is too large for one
+    Variant stops the job with its size and digest; it never counts as invalid.
     """
     staged = df.withColumn("_digest", F.sha2(F.col(text_col), 256))
     staged = staged.withColumn(
@@ -35,9 +39,16 @@ def with_parsed(df: DataFrame, text_col: str, out_col: str = "value") -> DataFra
         F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), F.col("_digest"), F.lit('"]'))),
     )
     complete = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.col("_digest")
-    return staged.withColumn(out_col, F.when(complete, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop(
-        "_digest", "_wrapped"
+    whole = F.concat(F.lit("["), F.col(text_col), F.lit(',"'), F.col("_digest"), F.lit('"]'))
+    too_large = (
+        F.col("_wrapped").isNull() & (F.octet_length(text_col) >= LARGE_TEXT) & (F.json_array_length(whole) == 2)
     )
+    refusal = F.raise_error(
+        F.concat(F.lit("valid JSON too large to parse: "), F.octet_length(text_col).cast("string"),
+                 F.lit(" bytes, SHA-256 "), F.col("_digest"))
+    ).cast("variant")
+    value = F.when(too_large, refusal).when(complete, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return staged.withColumn(out_col, value).drop("_digest", "_wrapped")
 
 
 def json_type(value: Column) -> Column:

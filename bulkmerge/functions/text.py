@@ -46,7 +46,7 @@ def hashed_uuid(*parts: Column) -> Column:
 
 
 # 32 hex digits, either unhyphenated or hyphenated 8-4-4-4-12, optionally in braces.
-_UUID_TEXT = r"^\{?[0-9a-f]{8}(-?)[0-9a-f]{4}\1[0-9a-f]{4}\1[0-9a-f]{4}\1[0-9a-f]{12}\}?$"
+_UUID_TEXT = r"^\{?[0-9a-f]{8}(-?)[0-9a-f]{4}\1[0-9a-f]{4}\1[0-9a-f]{4}\1[0-9a-f]{12}\}?\z"
 
 
 def canonical_uuid(text: Column) -> Column:

@@ -9,7 +9,8 @@ from bulkmerge.functions.text import canonical_uuid
 from bulkmerge.spec import FALSE_WORDS, TRUE_WORDS
 
 ENTRY_FIELDS = ["id", "title", "description", "rating", "published", "subscriber_emails"]
-_NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER_SCHEMAS = (*_INTEGER_SCHEMAS, "DOUBLE", "FLOAT")
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
@@ -31,14 +32,16 @@ def _typed(key: str) -> Column:
         return F.when((schema == "STRING") | _is_number(schema), as_text.try_cast("decimal(2,1)"))
     if key == "published":
         word = F.lower(F.regexp_replace(as_text, _EDGE_SPACE, ""))
-        wordy = (schema == "STRING") | _is_number(schema)
+        wordy = schema.isin("STRING", *_INTEGER_SCHEMAS)  # 1.0 is not written as 1
         return (
             F.when(schema == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
             .when(wordy & word.isin(*TRUE_WORDS), F.lit(True))
             .when(wordy & word.isin(*FALSE_WORDS), F.lit(False))
         )
     if key == "subscriber_emails":
-        return F.when(schema.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(raw, "$", "array<string>"))
+        emails = F.try_variant_get(raw, "$", "array<string>")
+        strings_only = schema.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(emails, lambda e: e.isNull())
+        return F.when(strings_only, emails)
     raise ValueError(key)
 
 

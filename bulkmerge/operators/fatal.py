@@ -54,14 +54,16 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
         events.filter(F.col("id").isNotNull() & ~F.col("type_error") & F.col("vn"))
         .groupBy("id", *ORDER_COLS, "quarantine")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(film_ids, "id", "left_anti")
         .withColumn("bord", batch_order())
     )
     new_valid = new_valid.persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = new_valid.filter(~F.col("quarantine") & (F.col("kind") != 2) & (F.col("n") >= 2)).select(
-        "id", "app_id", "batch_index", "bord"
+    # Only the few ids that some batch repeats are looked up in the catalogue.
+    candidates = (
+        new_valid.filter(~F.col("quarantine") & (F.col("kind") != 2) & (F.col("n") >= 2))
+        .select("id", "app_id", "batch_index", "bord")
+        .join(film_ids, "id", "left_anti")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     cand_ids = candidates.select("id").distinct()
     relevant = new_valid.join(cand_ids, "id", "left_semi")
     # Batches that may be voided: a creator only if its application did not stop before it.
@@ -105,22 +107,5 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
         fatal, size = grown, new_size
 
 
-def static_fatal_batches(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first_fatal, no fatal_keys) from type errors and id-less valid entries alone.
-
-    This is the fixpoint whenever no batch that runs holds two new-valid
-    entries for one absent id; the sequential fold reports such a batch, and
-    only then is the full resolution needed.
-    """
-    stopping = events.filter(~F.col("quarantine") & (F.col("kind") != 2))
-    static = (
-        stopping.filter(F.col("type_error") | (F.col("id").isNull() & F.col("vn")))
-        .select("app_id", "batch_index")
-        .distinct()
-    )
-    empty = events.select("app_id", "batch_index", "id").limit(0)
-    return _first_fatal(static), empty
-
-
 def _first_fatal(fatal: DataFrame) -> DataFrame:
     return fatal.groupBy("app_id").agg(F.min("batch_index").alias("fatal_batch"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bulkmerge.functions.rules import rating_in_range, rating_ok, valid_as_new
 from bulkmerge.functions.text import is_blank, is_blank_text
-from bulkmerge.operators.fatal import resolve_fatal_batches, static_fatal_batches
+from bulkmerge.operators.fatal import resolve_fatal_batches
 from bulkmerge.operators.fold import run_fold
 from bulkmerge.operators.single import apply_single_events
 from bulkmerge.spec import ERROR_PREFIX, FILM_COLUMNS, IMPORT_RULES
@@ -161,21 +161,12 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
     is named once (bulk loads and backfills: about 25% faster there, about
     45% slower on imports where a quarter of the films repeat).
 
-    The fold first runs with the batches voided by type errors and id-less
-    entries only.  If it meets no running batch with two new-valid entries for
-    an absent id, that voiding is already the unique fixpoint; otherwise the
-    full resolution runs and the fold is repeated.
+    Which batches are void is settled first, so every entry is folded once and its outcome
+    depends on no unrelated import.
     """
     ev = with_flags(events.select(*EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    first_fatal, fatal_keys = static_fatal_batches(ev)
+    first_fatal, fatal_keys = resolve_fatal_batches(ev, films.select("id"))
     fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
-    conflict = fold.filter(
-        (F.col("out") == "E") & (F.col("action") == "fatal") & (F.col("kind") == KIND_PAYLOAD)
-    )
-    if not conflict.isEmpty():
-        fold.unpersist()
-        first_fatal, fatal_keys = resolve_fatal_batches(ev, films.select("id"))
-        fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
     finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
     outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)

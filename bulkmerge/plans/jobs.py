@@ -35,13 +35,14 @@ STATE = ["title", "description", "rating", "publishing_status", "subscriber_emai
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _write_per_import(df: DataFrame, path: str) -> DataFrame:
     """One folder per import_id; rewriting an import replaces only its own folder."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With no rows there is no file to take a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- staging

@@ -86,7 +86,7 @@ def type_entry(el, is_obj=True):
                 w = _num_text(v).strip(" \t\r\n").lower()
                 val = True if w in TRUE_WORDS else (False if w in FALSE_WORDS else None)
         elif key == "subscriber_emails":
-            if isinstance(v, list) and all(x is None or isinstance(x, str) for x in v):
+            if isinstance(v, list) and all(isinstance(x, str) for x in v):
                 val = list(v)
         if val is None:
             err = True

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bulkmerge.plans.imports import payload_import
+from bulkmerge.plans.jobs import notify_subscribers
 from bulkmerge.session import configure
 from bulkmerge.sources.payloads import check_payloads, count_entries, accepted_payloads
 from tests.helpers import by_id, entry, film, films_df, full_entry, payloads_df, uid
@@ -240,3 +241,24 @@ def test_chained_voiding_across_imports(spark):
     r2 = run(spark, [], [("i1", 0, i1), ("i2", 1, i2ok), ("i3", 2, i3)])
     assert {x.app_id for x in r2.first_fatal.collect()} == {"i1"}
     assert by_id(r2.snapshot)[uid(2)]["title"] == "Q"
+
+
+@pytest.mark.parametrize("unrelated", [[], [("i2", 1, [full_entry(8), full_entry(8)])]])
+def test_outcomes_do_not_depend_on_other_imports(spark, unrelated):
+    r = run(spark, [], [("i1", 0, [full_entry(1), full_entry(1), 7])] + unrelated)
+    assert [outcomes(r)["i1", i] for i in (1, 2, 3)] == ["fatal", "fatal", "fatal"]
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [{"subscriber_emails": ["a@b.c", None]}, {"subscriber_emails": [None]}, {"published": 1.0}, {"id": uid(1) + "\n"}],
+)
+def test_near_misses_are_type_errors(spark, fields):
+    r = run(spark, [film(1)], [("i1", 0, [entry(1) | fields])])
+    assert outcomes(r)["i1", 1] == "fatal"
+
+
+def test_no_messages_leave_an_empty_outbox(spark, tmp_path):
+    films_df(spark, [film(1)]).write.parquet(f"{tmp_path}/films.parquet")
+    payloads_df(spark, [("i1", 0, [])]).write.parquet(f"{tmp_path}/payloads.parquet")
+    assert notify_subscribers(spark, str(tmp_path)).count() == 0
