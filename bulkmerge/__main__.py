@@ -6,7 +6,8 @@ JOB is the name of a function in `bulkmerge.plans.jobs` or
 `bulkmerge.plans.streams` (for example `import_payloads` or
 `stream_imports`); TABLES_DIR holds the catalogue's Parquet tables.  With
 OUTPUT_DIR the result is written there as Parquet, otherwise its first rows
-are shown.  The session comes from `spark-submit` or the local defaults.
+are shown.  Jobs that keep standing tables (`import_into`, `notify_subscribers`,
+...) add to those in OUTPUT_DIR instead.  The session comes from `spark-submit` or the local defaults.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ def available_jobs() -> dict:
     for module in (jobs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "base_dir"] and len(params) == 2:
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:
                     out[name] = fn
     return out
 
@@ -37,9 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir", nargs="?")
     args = parser.parse_args(argv)
+    job = known[args.job]
+    keeps_tables = "out_dir" in inspect.signature(job).parameters
+    if args.job == "import_into" and not args.output_dir:
+        parser.error("import_into needs OUTPUT_DIR, the folder of the standing catalogue")
     spark = SparkSession.builder.appName(f"bulkmerge-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables_dir)
-    if args.output_dir:
+    result = job(spark, args.tables_dir, *([args.output_dir] if keeps_tables else []))
+    if args.output_dir and not keeps_tables:
         result.write.mode("overwrite").parquet(args.output_dir)
     else:
         result.show(20, truncate=80)

@@ -32,13 +32,14 @@ def batch_order():
     return F.struct(*[F.col(c) for c in ORDER_COLS])
 
 
-def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (first_fatal, fatal_keys).
+def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Return (first_fatal, fatal_keys, cached).
 
     first_fatal: app_id, fatal_batch -- the lowest fatal batch of each
     application that stops at fatal entries (quarantine = false).
     fatal_keys: app_id, batch_index, id -- ids whose repeated new-valid entries
     make that batch fatal.
+    cached: the tables kept in memory for both, for the caller to release.
 
     `events` carries app_id, app_t, kind, app_seq, quarantine, batch_index,
     id, type_error and vn (valid as a new film; for direct edits: would
@@ -77,7 +78,7 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
     if candidates.isEmpty():
         new_valid.unpersist()
         fatal_keys = candidates.select("app_id", "batch_index", "id").limit(0)
-        return _first_fatal(static), fatal_keys
+        return _first_fatal(static), fatal_keys, [candidates]
     work_dir(events.sparkSession)
     dynamic_creators = dynamic_creators.persist(StorageLevel.MEMORY_AND_DISK)
     static_creators = static_creators.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,7 +104,8 @@ def resolve_fatal_batches(events: DataFrame, film_ids: DataFrame) -> tuple[DataF
         new_size = grown.count()
         if new_size == size:
             fatal_keys = fatal_keys.persist(StorageLevel.MEMORY_AND_DISK)
-            return _first_fatal(grown), fatal_keys
+            cached = [new_valid, candidates, dynamic_creators, static_creators, static, fatal_keys]
+            return _first_fatal(grown), fatal_keys, cached
         fatal, size = grown, new_size
 
 

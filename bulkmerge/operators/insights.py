@@ -123,9 +123,9 @@ def redelivered_lines(entry_lines: DataFrame) -> DataFrame:
 
 def resubmitted_payloads(payloads: DataFrame) -> DataFrame:
     """Bodies held by two or more import ids, grouped by SHA-256 digest and length of the body."""
-    d = payloads.dropDuplicates(["import_id"]).select(
+    d = payloads.select(
         "import_id", "received_at", F.sha2("body", 256).alias("digest"), F.length("body").alias("len")
-    )
+    ).dropDuplicates(["import_id"])
     g = d.groupBy("digest", "len").agg(
         F.min(F.struct("received_at", "import_id")).alias("first"),
         F.sort_array(F.collect_list("import_id")).alias("import_ids"),

@@ -17,7 +17,7 @@ shuffled into the fold.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -113,6 +113,13 @@ class ImportResult:
     changes: DataFrame
     first_fatal: DataFrame
     fold: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Free the tables kept in memory, once the results are written; later reads recompute them."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
     def errors(self) -> DataFrame:
         """Messages of rejected entries, judged against the row before their batch."""
@@ -165,8 +172,8 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
     depends on no unrelated import.
     """
     ev = with_flags(events.select(*EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    first_fatal, fatal_keys = resolve_fatal_batches(ev, films.select("id"))
-    fold, settled = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
+    first_fatal, fatal_keys, cached = resolve_fatal_batches(ev, films.select("id"))
+    fold, settled, counted = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
     finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
     outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
@@ -176,12 +183,16 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
         "app_id", "import_id", "kind", "app_seq", "app_t", "batch_index", "entry_index", "id", "action",
         *STATE_COLUMNS,
     )
-    return ImportResult(snapshot=snapshot, outcomes=outcomes, changes=changes, first_fatal=first_fatal, fold=fold)
+    return ImportResult(snapshot=snapshot, outcomes=outcomes, changes=changes, first_fatal=first_fatal, fold=fold,
+                        cached=[fold, settled, *counted, *cached, ev])
 
 
 def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: DataFrame,
-          num_partitions: int | None, relational_singles: bool) -> tuple[DataFrame, DataFrame]:
-    """Classify voided and id-less entries, fold the rest; returns (persisted fold, settled outcomes)."""
+          num_partitions: int | None, relational_singles: bool) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Classify voided and id-less entries, fold the rest.
+
+    Returns the fold and the settled outcomes, both cached, and whatever else is cached for them.
+    """
     entries = ev.filter(F.col("kind") != KIND_EDIT)
     flagged = entries.join(first_fatal, "app_id", "left").join(
         fatal_keys.withColumn("dyn", F.lit(True)), ["app_id", "batch_index", "id"], "left"
@@ -223,11 +234,12 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
-    single = None
+    single, cached = None, []
     if relational_singles:
         # Films named by one event are judged relationally; only the others need the ordered fold.
         counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
         counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(counted)
         single = counted.filter(F.col("_events") == 1).drop("_events")
         fold_in = counted.filter(F.col("_events") > 1).drop("_events")
     named = films.join(fold_in.select("id").distinct(), "id", "left_semi")
@@ -247,4 +259,4 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
     if single is not None:
         folded = folded.unionByName(apply_single_events(single, films))
     fold = folded.persist(StorageLevel.MEMORY_AND_DISK)
-    return fold, settled
+    return fold, settled, cached

@@ -25,7 +25,10 @@ from bulkmerge.plans.staging import stage_into
 from bulkmerge.session import new_dir
 from bulkmerge.sources import payloads as src
 from bulkmerge.sources.lines import distinct_lines
+from bulkmerge.sources.tables import table_path
 from bulkmerge.spec import BATCH_SIZE, FILM_COLUMNS
+from bulkmerge.streaming import imports
+from bulkmerge.streaming.storage import append_new
 
 TYPED_COLUMNS = [
     "import_id", "entry_index", "id", "title", "description", "rating", "published", "subscriber_emails", "type_error",
@@ -38,13 +41,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_per_import(df: DataFrame, path: str) -> DataFrame:
-    """One folder per import_id; rewriting an import replaces only its own folder."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(path)
-    # With no rows there is no file to take a schema from.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ---------------------------------------------------------------- staging
 
 def check_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +62,7 @@ def stage_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level element count of every accepted body, the entry count stored on the ledger."""
     (payloads,) = load(spark, base_dir, "payloads")
-    return src.count_entries(src.accepted_payloads(payloads))
+    return src.count_entries(payloads)
 
 
 def explode_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +100,7 @@ def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index ranges of each accepted body's batches, as a serial batch loop would visit them."""
     (payloads,) = load(spark, base_dir, "payloads")
-    return batch_ops.plan_batches(src.count_entries(src.accepted_payloads(payloads)), BATCH_SIZE)
+    return batch_ops.plan_batches(src.count_entries(payloads), BATCH_SIZE)
 
 
 def track_import(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,9 +219,22 @@ def import_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = ledger.collect_errors(errors, accepted)
     _write(ledger.update_ledger(led, msgs, accepted, r.first_fatal), f"{out}/ledger")
     _write(_changed_keys(r), f"{out}/changes")
+    r.release()
+    payloads.unpersist()
     return snapshot
 
 
+def import_into(spark: SparkSession, base_dir: str, out_dir: str, import_ids: list[str] | None = None) -> DataFrame:
+    """Apply landed bodies, or only those of `import_ids`, to the standing catalogue under `out_dir`.
+
+    Runs build on each other, see `streaming.imports.import_into`.
+    """
+    (payloads,) = load(spark, base_dir, "payloads")
+    if import_ids is not None:
+        payloads = payloads.filter(F.col("import_id").isin(import_ids))
+    return imports.import_into(spark, payloads, table_path(base_dir, "films"), out_dir)
+
+
 def entry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every entry in the sequential batched import (insert ... skipped)."""
     r, _, _ = _payload_run(spark, base_dir)
@@ -313,35 +322,51 @@ def _import_messages(r: ImportResult) -> tuple[DataFrame, DataFrame]:
     return notify.messages_for(after, ["import_id", "app_t"])
 
 
-def notify_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+MESSAGE_COLUMNS = ["movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
+
+
+def _send_new(messages: DataFrame, source: str, out: str, outbox: str, by_source: bool = False) -> DataFrame:
+    """Append to the standing outbox and log under `out` the messages that they lack; returns the outbox.
+
+    A message is known by its `source` (import or edit), film and place on the film's list.
+    """
+    known = notify.log_rows(messages, [source, "movie_id", "recipient_pos"]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = known.select("id", source, *MESSAGE_COLUMNS)
+    if by_source:
+        rows = rows.hint("rebalance", F.col(source))  # few files per source, and large sources split
+    sent = append_new(rows, f"{out}/{outbox}", partition_by=(source,) if by_source else ())
+    append_new(_sent_log(known), f"{out}/log")
+    known.unpersist()
+    return sent.select(source, *MESSAGE_COLUMNS)
+
+
+def _sent_log(identified: DataFrame) -> DataFrame:
+    return identified.select("id", "email", "movie_id", F.col("app_t").alias("created_at"))
+
+
+def notify_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages for every film each import changed, read as the film stood after that import.
 
-    Writes one outbox folder per import (overwritable), the rejected recipients
-    and the new log rows.
+    Appends them to the outbox (a folder per import) and the notification log under `out_dir`, without
+    those already there, and writes the rejected recipients; returns the outbox.
     """
-    r, _, _ = _payload_run(spark, base_dir)
+    r, _, payloads = _payload_run(spark, base_dir)
     messages, rejected = _import_messages(r)
-    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
-    cols = ["import_id", "movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
-    out = new_dir(spark, "notify")
-    sent = _write_per_import(messages.select(*cols).repartition("import_id"), f"{out}/outbox").select(*cols)
+    out = out_dir or new_dir(spark, "notify")
+    sent = _send_new(messages, "import_id", out, "outbox", by_source=True)
     _write(rejected.select("import_id", "movie_id", "recipient_pos", "email"), f"{out}/rejected")
-    _write(_log_rows(messages), f"{out}/log")
+    r.release()
+    payloads.unpersist()
     return sent
 
 
-def _log_rows(messages: DataFrame) -> DataFrame:
-    rows = messages.select("import_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at"))
-    return notify.log_rows(rows, ["import_id", "movie_id", "recipient_pos"]).select(
-        "id", "import_id", "movie_id", "recipient_pos", "email", "created_at"
-    )
-
-
-def log_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New notification log rows with ids stable across reruns."""
+def log_notifications(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log rows of all messages, with ids stable across reruns; the log under `out_dir` gains those it lacks."""
     r, _, _ = _payload_run(spark, base_dir)
     messages, _ = _import_messages(r)
-    return _log_rows(messages)
+    known = notify.log_rows(messages, ["import_id", "movie_id", "recipient_pos"])
+    append_new(_sent_log(known), f"{out_dir or new_dir(spark, 'notify')}/log")
+    return known.select("id", "import_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at"))
 
 
 def import_with_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,6 +402,7 @@ def import_entry_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot = _write(r.snapshot.select(*FILM_COLUMNS), f"{out}/snapshot")
     _write(r.errors().select("import_id", "batch_index", "entry_index", "rule_order", "message"), f"{out}/errors")
     _write(_changed_keys(r), f"{out}/changes")
+    r.release()
     return snapshot
 
 
@@ -404,6 +430,7 @@ def apply_direct_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot = _write(r.snapshot.select(*FILM_COLUMNS), f"{out}/snapshot")
     finals = r.fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     _write(_differences(films, finals, with_updated_at=True), f"{out}/changes")
+    r.release()
     return snapshot
 
 
@@ -435,21 +462,18 @@ def capture_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _differences(films, finals, with_updated_at=True)
 
 
-def notify_edit_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages for subscribers of every film a direct edit created or changed; outbox and log written."""
+def notify_edit_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages for subscribers of every film a direct edit created or changed.
+
+    The outbox for edits and the notification log under `out_dir` gain those they lack; returns the outbox.
+    """
     r, _, _ = _edit_run(spark, base_dir)
     changed = r.changes.filter(F.col("kind") == KIND_EDIT).select(
         F.col("app_seq").alias("edit_id"), "id", "title", "subscriber_emails", "app_t"
     )
     messages, _ = notify.messages_for(changed, ["edit_id", "app_t"])
-    cols = ["edit_id", "movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
-    out = new_dir(spark, "edit-notify")
-    sent = _write(messages.select(*cols), f"{out}/outbox")
-    log = notify.log_rows(
-        messages.select("edit_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at")),
-        ["edit_id", "movie_id", "recipient_pos"],
-    )
-    _write(log, f"{out}/log")
+    sent = _send_new(messages, "edit_id", out_dir or new_dir(spark, "notify"), "edit_outbox")
+    r.release()
     return sent
 
 

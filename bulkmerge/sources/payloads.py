@@ -45,7 +45,7 @@ def checked_payloads(payloads: DataFrame) -> DataFrame:
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Classify each distinct body: accepted JSON array, valid non-array, or invalid JSON."""
-    checked = checked_payloads(payloads)
+    checked = with_verdict(payloads).select("import_id", "verdict").dropDuplicates(["import_id"])
     return checked.select(
         "import_id",
         "verdict",
@@ -59,9 +59,13 @@ def accepted_payloads(payloads: DataFrame) -> DataFrame:
     return checked.filter(F.col("verdict") == "accepted").select("import_id", "received_at", "body", "value")
 
 
-def count_entries(accepted: DataFrame) -> DataFrame:
-    """Number of top-level elements of each accepted body."""
-    return accepted.select("import_id", F.json_array_length("body").cast("int").alias("entry_count"))
+def count_entries(payloads: DataFrame) -> DataFrame:
+    """Number of top-level elements of each accepted body; only the numbers are shuffled."""
+    counted = with_verdict(payloads).select(
+        "import_id", "verdict", F.json_array_length("body").cast("int").alias("entry_count")
+    )
+    distinct = counted.dropDuplicates(["import_id"])
+    return distinct.filter(F.col("verdict") == "accepted").select("import_id", "entry_count")
 
 
 def explode_elements(payloads: DataFrame) -> DataFrame:

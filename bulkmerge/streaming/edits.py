@@ -54,6 +54,7 @@ class EditStream:
         rederived = redo.snapshot.select(*FILM_COLUMNS)
         snapshot = current.join(touched, "id", "left_anti").select(*FILM_COLUMNS).unionByName(rederived)
         write_once(snapshot, snap_path)
+        redo.release()
 
 
 def run_edit_stream(spark: SparkSession, source: str, films_path: str, out_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bulkmerge.plans.imports import payload_import
 from bulkmerge.plans.jobs import notify_subscribers
 from bulkmerge.session import configure
-from bulkmerge.sources.payloads import check_payloads, count_entries, accepted_payloads
+from bulkmerge.sources.payloads import check_payloads, count_entries
 from tests.helpers import by_id, entry, film, films_df, full_entry, payloads_df, uid
 
 
@@ -182,7 +182,7 @@ def test_payload_shapes(spark):
     for k in "defhi":
         assert v[k] == ("invalid_json", "Entries contains invalid JSON")
     assert v["g"][0] == "accepted"
-    counts = {r.import_id: r.entry_count for r in count_entries(accepted_payloads(p)).collect()}
+    counts = {r.import_id: r.entry_count for r in count_entries(p).collect()}
     assert counts == {"a": 0, "g": 2}
 
 
