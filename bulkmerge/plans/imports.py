@@ -45,7 +45,7 @@ def payload_import(films: DataFrame, payloads: DataFrame, size: int = BATCH_SIZE
 def line_import(films: DataFrame, entry_lines: DataFrame, size: int = BATCH_SIZE) -> ImportResult:
     """Apply line imports in (greatest landed_at, import_id) order, quarantining fatal entries."""
     typed = typed_line_entries(entry_lines)
-    times = line_import_times(distinct_lines(entry_lines))
+    times = line_import_times(entry_lines)
     batched = assign_batches(typed.join(times, "import_id"), size)
     return apply_events(films, line_events(batched))
 
@@ -71,7 +71,7 @@ def timeline_import(
     """Payload imports, line imports and direct edits interleaved in time order."""
     p = payload_events(assign_batches(typed_payload_entries(payloads), BATCH_SIZE))
     typed = typed_line_entries(entry_lines)
-    times = line_import_times(distinct_lines(entry_lines))
+    times = line_import_times(entry_lines)
     lines = line_events(assign_batches(typed.join(times, "import_id"), BATCH_SIZE))
     edits = edit_events(film_edits.dropDuplicates(["edit_id"]))
     return apply_events(films, p.unionByName(lines).unionByName(edits))

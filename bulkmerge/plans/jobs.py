@@ -68,7 +68,7 @@ def count_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def explode_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per element of every accepted body, numbered from 1, with its JSON type and text."""
     (payloads,) = load(spark, base_dir, "payloads")
-    return src.explode_entries(src.accepted_payloads(payloads))
+    return src.explode_entries(payloads)
 
 
 def _all_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def error_counts_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
 def _payload_run(spark: SparkSession, base_dir: str, **kw) -> tuple[ImportResult, DataFrame, DataFrame]:
     """Run the import over bodies checked once; the checked bodies feed the ledger too."""
     films, payloads = load(spark, base_dir, "films", "payloads")
-    checked = src.checked_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = src.checked_payloads(payloads, for_typing=True).persist(StorageLevel.MEMORY_AND_DISK)
     return payload_import(films, checked, **kw), films, checked
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bulkmerge.functions.json import array_elements, json_type, with_parsed
+from bulkmerge.functions.json import json_type, with_elements
 from bulkmerge.spec import INVALID_JSON_MESSAGE
 
-# A body that parsed as one JSON value is an array exactly when it opens with '['.
-_OPENS_ARRAY = r"^[ \t\r\n]*\["
+#: Text fields of an entry, where a number counts as its JSON text.
+TEXT_FIELDS = ("title", "description")
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -17,30 +17,23 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["import_id"])
 
 
-def with_verdict(payloads: DataFrame) -> DataFrame:
-    """Add the parsed body `value` (Variant) and the shape `verdict` of each body.
+def with_verdict(payloads: DataFrame, for_typing: bool = False) -> DataFrame:
+    """Add each body's shape `verdict` and the `elements` (Variants) of accepted ones.
 
+    With `for_typing`, numbers given as title or description are read as strings, as typing needs them.
     A frame that already carries a verdict is returned as it is, so callers
     can check once, persist, and share the result.
     """
     if "verdict" in payloads.columns:
         return payloads
-    return (
-        with_parsed(payloads, "body", "value")
-        .withColumn(
-            "verdict",
-            F.when(F.col("value").isNull(), "invalid_json")
-            .when(F.col("body").rlike(_OPENS_ARRAY), "accepted")
-            .otherwise("not_array"),
-        )
-    )
+    return with_elements(payloads, "body", TEXT_FIELDS if for_typing else ())
 
 
-def checked_payloads(payloads: DataFrame) -> DataFrame:
-    """Distinct bodies with their parsed value and verdict."""
+def checked_payloads(payloads: DataFrame, for_typing: bool = False) -> DataFrame:
+    """Distinct bodies with their elements and verdict."""
     if "verdict" in payloads.columns:
         return payloads
-    return with_verdict(distinct_payloads(payloads))
+    return with_verdict(distinct_payloads(payloads), for_typing)
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -54,9 +47,9 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
-    """Distinct accepted imports with their parsed body: import_id, received_at, body, value."""
+    """Distinct accepted imports with their elements: import_id, received_at, body, elements."""
     checked = checked_payloads(payloads)
-    return checked.filter(F.col("verdict") == "accepted").select("import_id", "received_at", "body", "value")
+    return checked.filter(F.col("verdict") == "accepted").select("import_id", "received_at", "body", "elements")
 
 
 def count_entries(payloads: DataFrame) -> DataFrame:
@@ -68,30 +61,23 @@ def count_entries(payloads: DataFrame) -> DataFrame:
     return distinct.filter(F.col("verdict") == "accepted").select("import_id", "entry_count")
 
 
-def explode_elements(payloads: DataFrame) -> DataFrame:
+def explode_elements(payloads: DataFrame, for_typing: bool = True) -> DataFrame:
     """One row per top-level element of each accepted body: import_id, received_at, entry_index, value.
 
-    Takes raw or checked payloads.  Refused bodies have no array and explode
+    Takes raw or checked payloads.  Refused bodies have no elements and explode
     to nothing, so no verdict filter (which would repeat the parse) is needed.
     The position comes from the array itself, so numbering never depends on
     partitioning.  The body is dropped before exploding.
     """
-    checked = checked_payloads(payloads)
+    checked = payloads if "elements" in payloads.columns else checked_payloads(payloads, for_typing)
     return checked.select(
-        "import_id",
-        "received_at",
-        F.posexplode(array_elements(F.col("value"))).alias("pos", "element"),
-    ).select(
-        "import_id",
-        "received_at",
-        (F.col("pos") + 1).cast("bigint").alias("entry_index"),
-        F.col("element").alias("value"),
-    )
+        "import_id", "received_at", F.posexplode("elements").alias("pos", "value")
+    ).select("import_id", "received_at", (F.col("pos") + 1).cast("bigint").alias("entry_index"), "value")
 
 
-def explode_entries(accepted: DataFrame) -> DataFrame:
+def explode_entries(payloads: DataFrame) -> DataFrame:
     """Elements as JSON text with their JSON type."""
-    return explode_elements(accepted).select(
+    return explode_elements(payloads, for_typing=False).select(
         "import_id",
         "entry_index",
         json_type(F.col("value")).alias("element_type"),
