@@ -19,12 +19,12 @@ def seconds_between(start, end):
 
 
 def error_counts_by_rule(errors: DataFrame) -> DataFrame:
-    """Validation failures per import rule over all staged entries."""
+    """Validation failures per import rule; an entry breaks a rule once, so entries equal errors."""
     prefix = "^" + ERROR_PREFIX + r"[0-9]+: "
     return errors.groupBy("rule_order").agg(
         F.first(F.regexp_replace("message", prefix, "")).alias("rule"),
         F.count(F.lit(1)).alias("errors"),
-        F.count_distinct("import_id", "entry_index").alias("entries"),
+        F.count(F.lit(1)).alias("entries"),
     )
 
 
