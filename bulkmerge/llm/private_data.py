@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 NEAR, DISCLOSED = 5, 0.9
 #: Different surroundings in which word and value must meet; copies of a passage are one.
 MEETINGS = 2
-#: Corpus counts are taken for words that share one of so many hash slots with a word near a value.
-SLOT_BITS = 20
+#: Words and texts are looked up by so many leading bits of their hashes; exact matches are taken later.
+SLOT_BITS = 26
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -107,7 +108,7 @@ def _near(text: str, spans: list[Span]) -> list[dict]:
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    nothing = (None, 0, 0, 0, 0, sha256(""), "", [])
+    nothing = (0, 0, 0, 0, sha256(""), "", [])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,63 +120,92 @@ def _scanned(docs: DataFrame) -> DataFrame:
                     spans = base_spans(text)
                     if spans:
                         kinds, base = [kind for kind, _, _ in spans], joined(spans)
-                        rows[i] = (_number(text), *map(kinds.count, KINDS[:4]), sha256(base), base, _near(text, spans))
+                        rows[i] = (*map(kinds.count, KINDS[:4]), sha256(base), base, _near(text, spans))
                 columns = list(zip(*rows))
-                kinds = [pa.int64()] * 5 + [pa.string()] * 2 + [_NEAR]
+                kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [_NEAR]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                    [*(batch.column(n).slice(block.first, len(block)) for n in (0, 2)), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                     [x.split()[0] for x in _SCANNED.split(", ")],
                 )
 
     return docs.mapInArrow(scan, _SCANNED)
 
 
-def _counts(held: dict[int, int]) -> pa.RecordBatch:
-    return pa.record_batch({"term": pa.array(held.keys(), pa.int64()), "documents": pa.array(held.values(), pa.int64())})
+def _slots(hashes: DataFrame) -> Broadcast:
+    """A bit for every slot, set where one of the `hashes`, a single column of longs, falls."""
+    slot = F.shiftrightunsigned(hashes.columns[0], 64 - SLOT_BITS).cast("int")
+    taken = np.zeros(1 << SLOT_BITS, dtype=bool)
+    taken[hashes.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    return hashes.sparkSession.sparkContext.broadcast(np.packbits(taken, bitorder="little"))
 
 
-def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, documents) over all documents, for `terms` and words that share a hash slot with one."""
-    shift = 64 - SLOT_BITS
-    slots = terms.select(F.shiftrightunsigned("term", shift).cast("int").alias("slot")).distinct().toArrow()["slot"]
-    wanted = np.zeros(1 << SLOT_BITS, dtype=bool)
-    wanted[slots.to_numpy()] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+def _in_slots(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash falls into a slot that is taken."""
+    slots = hashes.view(np.uint64) >> np.uint64(64 - SLOT_BITS)
+    return (packed[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _counts(held: dict[tuple[int, int | None], int]) -> pa.RecordBatch:
+    terms, texts = zip(*held) if held else ((), ())
+    return pa.record_batch({"term": pa.array(terms, pa.int64()), "copied": pa.array(texts, pa.int64()), "texts": pa.array(held.values(), pa.int64())})
+
+
+def _texts_with(docs: DataFrame, terms: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(term, texts): how many different texts hold each of `terms`, and words that share a slot with one.
+
+    Words of texts whose keys are in `repeated` are counted once per key, all others where they are read.
+    """
+    wanted, copied = _slots(terms.select("term")), _slots(repeated.select("text_key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed.value).astype(bool)
-        held: dict[int, int] = {}
+        held: dict[tuple[int, int | None], int] = {}
         for batch in batches:
+            keys = batch.column(1).to_numpy()
+            several = _in_slots(copied.value, keys)
             for block in blocks(batch.column(0)):
                 words, rows = word_hashes(block)
-                good = np.flatnonzero(wanted[words >> np.uint64(shift)])
+                good = np.flatnonzero(_in_slots(wanted.value, words))
                 words, rows = words[good], rows[good]
                 order = np.lexsort((rows, words))
                 words, rows = words[order], rows[order]
                 fresh = np.ones(len(words), dtype=bool)
                 fresh[1:] = (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])
-                found, documents = np.unique(words[fresh], return_counts=True)
-                for term, n in zip(found.view(np.int64).tolist(), documents.tolist()):
-                    held[term] = held.get(term, 0) + n
+                words, rows = words[fresh].view(np.int64), rows[fresh] + block.first
+                again = several[rows]
+                held.update(dict.fromkeys(zip(words[again].tolist(), keys[rows[again]].tolist()), 1))
+                found, texts = np.unique(words[~again], return_counts=True)
+                for term, n in zip(found.tolist(), texts.tolist()):
+                    held[term, None] = held.get((term, None), 0) + n
             if len(held) > 500_000:
                 yield _counts(held)
                 held = {}
         yield _counts(held)
 
-    return docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    return (
+        docs.select("text", "text_key")
+        .mapInArrow(count, "term long, copied long, texts long")
+        .groupBy("term", "copied")
+        .agg(F.sum("texts").alias("texts"))
+        .groupBy("term")
+        .agg(F.sum(F.when(F.col("copied").isNull(), F.col("texts")).otherwise(1)).alias("texts"))
+    )
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
-    """(value, term, share) of the words in `near` that disclose `disclosed` or more of a value's information."""
-    everything = docs.count()
+    """(value, term, share) of the words in `near` that disclose `disclosed` or more of a value's information.
+
+    `docs` has text and text_key. Every count is one of different texts, so copies change no share.
+    """
+    keys = written(docs.groupBy("text_key").agg(F.count("*").alias("rows")), "private_texts")
+    everything = keys.count()
 
-    def share(documents: str) -> Column:
-        """Mutual information of word and value by the value's own, if so many documents hold the word."""
-        mutual = F.log2(everything * F.col("together") / (F.col(documents) * F.col("with_value")))
+    def share(texts: str) -> Column:
+        """Mutual information of word and value by the value's own, if so many texts hold the word."""
+        mutual = F.log2(everything * F.col("together") / (F.col(texts) * F.col("with_value")))
         return mutual / F.greatest(F.log2(everything / F.col("with_value")), F.lit(1e-9))
 
     values = near.groupBy("value").agg(F.countDistinct("text_key").alias("with_value"))
-    # A word is in as many documents at least as it stands near values in; that alone rules out common words.
+    # A word is in as many texts at least as it stands near values in; that alone rules out common words.
     least = near.groupBy("term").agg(F.countDistinct("text_key").alias("near_values"))
     met = written(
         near.groupBy("value", "term")
@@ -187,8 +217,8 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, disclosed: float = DISCLO
         "met_terms",
     )
     return (
-        met.join(_documents_with(docs, met), "term")
-        .select("value", "term", share("documents").alias("share"))
+        met.join(_texts_with(docs, met, keys.filter("rows > 1")), "term")
+        .select("value", "term", share("texts").alias("share"))
         .filter(F.col("share") >= disclosed)
     )
 
@@ -200,7 +230,8 @@ def find_private_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFram
     disclosing words, which come last as kind 'term'. Null and empty texts hold nothing, repeated rows come out as
     often as they went in, an empty table gives an empty result, other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("text_key"))
     scanned = written(_scanned(docs), "private_values")
     near = scanned.filter(F.size("near") > 0).select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
     terms = written(disclosing_terms(docs, near, disclosed), "disclosing_terms")
