@@ -3,7 +3,8 @@
 Fixed patterns find the protected values: e-mail and IP addresses, card and phone numbers. A word that
 stands next to such a value discloses it as far as it tells the value apart: in bits, the pointwise mutual
 information of word and value, out of the information that the value itself carries. Both come
-from counts over the whole corpus. Words that disclose more than a threshold share are findings too.
+from counts over the whole corpus. Words that disclose more than a threshold share are findings too, wherever
+they stand: far from the value or in another text they still tell who or what is meant.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .spans import Span, joined, sha256
 from .storage import small_or_shuffled, written
-from .text_blocks import Block, binary, blocks, word_hashes
+from .text_blocks import Block, binary, blocks, prefix_hashes, span_hashes, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -77,11 +79,16 @@ def _number(text: str) -> int:
     return int.from_bytes(bytes.fromhex(sha256(text)[:16]), "big", signed=True)
 
 
+def _lower(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, letter by letter, so that every character keeps its place."""
+    return pc.utf8_lower(texts)
+
+
 def _term_hashes(words: list[str]) -> list[int]:
-    """Hashes of the lower-cased words, the same as those of `word_hashes`."""
+    """Hashes of the lower-cased words."""
     if not words:
         return []
-    batch = next(iter(blocks(pa.array([" ".join(words)]), limit=1 << 40)))
+    batch = next(iter(blocks(_lower(pa.array([" ".join(words)])), limit=1 << 40)))
     return word_hashes(batch)[0].view(np.int64).tolist()
 
 
@@ -162,8 +169,8 @@ def _texts_with(docs: DataFrame, terms: DataFrame, repeated: DataFrame) -> DataF
         for batch in batches:
             keys = batch.column(1).to_numpy()
             several = _in_slots(copied.value, keys)
-            for block in blocks(batch.column(0)):
-                words, rows = word_hashes(block)
+            for block in blocks(_lower(batch.column(0))):
+                words, rows = word_hashes(block, lower=False)
                 good = np.flatnonzero(_in_slots(wanted.value, words))
                 words, rows = words[good], rows[good]
                 order = np.lexsort((rows, words))
@@ -223,6 +230,46 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, disclosed: float = DISCLO
     )
 
 
+def _clear_of(values: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each place overlaps none of the `values`."""
+    begins, stops = np.array(sorted((begin, stop) for _, begin, stop in values)).T
+    before = np.searchsorted(begins, ends)
+    return np.concatenate(([0], np.maximum.accumulate(stops)))[before] <= starts
+
+
+_PLACES = "text_key long, term long, start int, end int"
+
+
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(text_key, term, start, end) of every word of `docs` that is one of `terms` and not part of a value."""
+    wanted = _slots(terms.select("term"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keys = binary(batch.column(0)), batch.column(1).to_numpy()
+            for block in blocks(_lower(batch.column(0))):
+                starts, ends, rows = word_spans(block)
+                words = span_hashes(prefix_hashes(block.data), starts, ends)
+                good = np.flatnonzero(_in_slots(wanted.value, words))
+                if not len(good):
+                    continue
+                words, rows = words[good].view(np.int64), rows[good]
+                # Places count characters: bytes that do not continue one.
+                characters = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
+                first = characters[block.offsets[rows]]
+                starts, ends = characters[starts[good]] - first, characters[ends[good]] - first
+                clear = np.ones(len(good), dtype=bool)
+                for row in np.intersect1d(rows, _suspects(block)).tolist():
+                    values = base_spans(texts[block.first + row].as_py().decode())
+                    if values:
+                        here = slice(*np.searchsorted(rows, [row, row + 1]))
+                        clear[here] = _clear_of(values, starts[here], ends[here])
+                columns = keys[rows + block.first], words, starts.astype(np.int32), ends.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c[clear]) for c in columns], [x.split()[0] for x in _PLACES.split(", ")])
+
+    return docs.select("text", "text_key").mapInArrow(find, _PLACES)
+
+
 def find_private_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, n_term, base_sha256, spans) for every row of `docs` (doc_id, text, ...).
 
@@ -231,23 +278,26 @@ def find_private_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFram
     often as they went in, an empty table gives an empty result, other columns are ignored.
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("text_key"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"), key.alias("text_key"))
     scanned = written(_scanned(docs), "private_values")
     near = scanned.filter(F.size("near") > 0).select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    terms = written(disclosing_terms(docs, near, disclosed), "disclosing_terms")
-    words = (
-        near.join(small_or_shuffled(terms), ["value", "term"])
+    terms = written(disclosing_terms(docs, near, disclosed).select("term").distinct(), "disclosing_terms")
+    # What a value cuts off a word is a word beside it, but none of the whole text.
+    places = _places(docs, terms).union(near.select("text_key", "term", "start", "end"))
+    words = written(
+        places.join(small_or_shuffled(terms), "term", "left_semi")
         .select("text_key", "start", "end")
         .distinct()
         .groupBy("text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("words"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("words")),
+        "disclosing_places",
     )
     listed = F.transform("words", lambda w: F.concat_ws(":", F.lit("term"), w["start"], w["end"]))
-    return scanned.drop("near").join(words, "text_key", "left").select(
+    return scanned.drop("near").join(small_or_shuffled(words), "text_key", "left").select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone",
         F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_term"),
         "base_sha256",
-        F.when(F.col("words").isNull(), F.col("base")).otherwise(F.concat_ws(",", "base", F.array_join(listed, ","))).alias("spans"),
+        F.when(F.col("words").isNull(), F.col("base")).otherwise(F.concat_ws(",", F.nullif("base", F.lit("")), F.array_join(listed, ","))).alias("spans"),
     )
 
 
