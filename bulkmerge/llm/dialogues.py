@@ -6,41 +6,71 @@ others appear as named users. Everything is DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turn numbers that go into one text; longer dialogues continue in further parts.
 PART_TURNS = 64
 #: Turns of one part that are rendered together; more of them, which share turn numbers, go to further shards.
 SHARD_TURNS = 1024
+#: Turns before a further part that are repeated at its head, besides the system's, as what its first replies answer.
+CARRIED_TURNS = 8
 
-# Text, and the spans of it that the assistant speaks, its end mark included.
+# Text, and the spans of it that the assistant speaks, its end mark included. Carried turns are only context.
 _RENDER = """
 aggregate(
-  turns,
-  named_struct('at', 0, 'texts', cast(array() as array<string>), 'mask', cast(array() as array<struct<start:int,end:int>>)),
+  concat(carried, turns),
+  named_struct('n', 0, 'at', 0, 'texts', cast(array() as array<string>), 'mask', cast(array() as array<struct<start:int,end:int>>)),
   (s, t) -> transform(array(named_struct(
       'head', CASE WHEN t.speaker <=> perspective THEN '<|assistant|>\\n'
                    WHEN t.speaker <=> 'system' THEN '<|system|>\\n'
                    ELSE concat('<|user name=', coalesce(t.speaker, 'unknown'), '|>\\n') END,
       'body', concat(coalesce(t.text, ''), '<|end|>\\n'))),
     r -> named_struct(
+      'n', s.n + 1,
       'at', s.at + length(r.head) + length(r.body),
       'texts', array_append(s.texts, concat(r.head, r.body)),
-      'mask', if(t.speaker <=> perspective,
+      'mask', if(t.speaker <=> perspective AND s.n >= size(carried),
         array_append(s.mask, named_struct('start', s.at + length(r.head), 'end', s.at + length(r.head) + length(r.body) - 1)),
         s.mask)))[0],
   s -> named_struct('text', array_join(s.texts, ''), 'mask', s.mask))
 """
 
 
+def _last(turns: str | Column) -> Column:
+    """The last CARRIED_TURNS of an array of turns."""
+    return F.slice(turns, F.greatest(F.size(turns) - CARRIED_TURNS + 1, F.lit(1)), F.lit(CARRIED_TURNS))
+
+
+def _carried(parts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(c, p, carried) for every part p but the first of a dialogue c: the system's turns and the last ones before it."""
+    long = sizes.groupBy("conv_id").agg(F.count("*").alias("parts")).filter("parts > 1").select(F.col("conv_id").alias("c"))
+    ends = (
+        parts.join(long, F.col("conv_id").eqNullSafe(F.col("c")), "left_semi")
+        .select("conv_id", "part", F.filter("turns", lambda t: t["speaker"] == "system").alias("system"), _last("turns").alias("ending"))
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(F.collect_list("system")).alias("system"), F.array_sort(F.flatten(F.collect_list("ending"))).alias("ending"))
+        .withColumn("ending", _last("ending"))
+    )
+    order = Window.partitionBy("conv_id").orderBy(F.col("part").asc_nulls_last())
+    # No part is empty, so that many parts hold enough turns.
+    system = F.flatten(F.collect_list("system").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    ending = F.flatten(F.collect_list("ending").over(order.rowsBetween(-CARRIED_TURNS, -1)))
+    return ends.select("conv_id", "part", system.alias("system"), ending.alias("ending")).select(
+        F.col("conv_id").alias("c"),
+        F.col("part").alias("p"),
+        F.array_sort(F.array_distinct(F.concat("system", _last("ending")))).alias("carried"),
+    )
+
+
 def perspectives(conversations: DataFrame, speaker: str = "role") -> DataFrame:
     """(conv_id, perspective, part, shard, n_turns, text, mask) for every participant and part of a dialogue.
 
     `conversations` has conv_id, turn, text and the column named by `speaker`; speaker 'system' gives
     instructions and takes no part. `mask` lists the spans (start, end) of `text`, in characters, that
     the assistant speaks. A part holds the turns of 64 turn numbers, those without one last, in the order of
-    turn, speaker and text. Repeated rows count once. A null text is an empty turn, a null speaker an
+    turn, speaker and text. Further parts open with the system's turns and the last others before them, which
+    are neither counted in `n_turns` nor in `mask`. Repeated rows count once. A null text is an empty turn, a null speaker an
     unknown user, a null conv_id one more dialogue. Control marks inside texts and names are broken up. A
     dialogue in which only the system speaks gives no row, an empty table no rows; other columns are ignored.
     """
@@ -64,8 +94,12 @@ def perspectives(conversations: DataFrame, speaker: str = "role") -> DataFrame:
         .filter("perspective <> 'system'")
         .distinct()
     )
+    carried = _carried(parts, shards)
+    headed = parts.join(carried, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left").select(
+        parts["*"], F.coalesce("carried", F.slice("turns", 1, 0)).alias("carried")
+    )
     return (
-        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c")))
+        headed.join(speakers, F.col("conv_id").eqNullSafe(F.col("c")))
         .withColumn("rendered", F.expr(_RENDER))
         .select("conv_id", "perspective", "part", "shard", F.size("turns").alias("n_turns"), "rendered.text", "rendered.mask")
     )
