@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkmerge.session import new_dir
+
+from .archives import read_archives, write_archives
 from .contamination import benchmark_passages
 from .dialogues import perspectives
+from .divergence import source_divergence as find_source_divergence
 from .exact_duplicates import exact_duplicates as find_exact_duplicates
 from .language import identify_language
 from .mixing import mix
@@ -17,6 +21,7 @@ from .sampling import fold
 from .secrets import find_secrets
 from .storage import read_table
 from .toxicity import learn_toxicity, score_toxicity
+from .whitening import whitened_embeddings
 
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +82,26 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in documents."""
     return benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold, read back from them."""
+    path = new_dir(spark, "page_archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return read_archives(spark, path).drop("payload", "url")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently the sources of a language use its words, and the words that set each apart."""
+    return find_source_divergence(read_table(spark, folder, "documents"))
+
+
+def whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the main directions, with unit variance.
+
+    `deviation` is null where it exceeds a long; `exact_deviation` has it in full.
+    """
+    whitened = whitened_embeddings(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("exact_deviation", F.col("deviation")).withColumn(
+        "deviation", F.col("deviation").try_cast("long")
+    )
