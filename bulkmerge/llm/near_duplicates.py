@@ -268,21 +268,34 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         matches.join(labels, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component")),
         "placed_postings",
     )
-    mixed = written(
+    # Shingles that stand in the same texts, as those of a shared passage do, are looked at once and count as many.
+    holders = ["nodes", *(f"holders{seed}" for seed in (0, 1))]
+    mixed = (
         placed.groupBy("token")
-        .agg(*(f("component").alias(f"{f.__name__}_c") for f in (F.min, F.max)), F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("nodes"))
+        .agg(
+            *(f("component").alias(f"{f.__name__}_c") for f in (F.min, F.max)),
+            F.min("node").alias("a"),
+            F.max("node").alias("b"),
+            F.count("*").alias("nodes"),
+            *(F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"holders{seed}") for seed in (0, 1)),
+        )
         .filter("min_c <> max_c")
-        .select("token", "a", "b", "nodes"),
-        "mixed_tokens",
+        .groupBy(*holders)
+        .agg(F.min(F.struct("token", "a", "b")).alias("first"), F.count("*").alias("shingles"))
+    )
+    mixed = written(mixed.select("first.*", "nodes", "shingles"), "mixed_tokens")
+    crowded = placed.join(mixed.filter("nodes > 2").select("token", "shingles"), "token").join(nodes, "node")
+    x, y = (
+        crowded.select("token", "shingles", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch)))
+        for k in "xy"
     )
-    crowded = placed.join(mixed.filter("nodes > 2").select("token"), "token", "left_semi").join(nodes, "node")
-    x, y = (crowded.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch))) for k in "xy")
     across = (
-        x.join(y, (x.token == y.token) & (F.col("component_x") < F.col("component_y")) & _may_link("_x", "_y"))
-        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
-        .union(mixed.filter("nodes = 2").select("a", "b"))
+        x.join(y.drop("shingles"), "token")
+        .filter((F.col("component_x") < F.col("component_y")) & _may_link("_x", "_y"))
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"), "shingles")
+        .union(mixed.filter("nodes = 2").select("a", "b", "shingles"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("matches"))
+        .agg(F.sum("shingles").alias("matches"))
     )
     _, more = _verified(docs, across, nodes, words, known=checked)
     labels = components(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
