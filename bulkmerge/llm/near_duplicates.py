@@ -41,7 +41,7 @@ RARE, VERIFY_COST = 0.05, 0.05
 #: 64-bit words of a parity sketch.
 SKETCH = 8
 #: Shingles gathered by a task before it counts and hands on those it met repeatedly.
-COUNTED = 2_000_000
+COUNTED = 1_000_000
 
 
 def _repeated(gathered: list[np.ndarray]) -> pa.RecordBatch:
@@ -127,8 +127,8 @@ def shingle_profiles(docs: DataFrame, words: int = WORDS, similarity: int = SIMI
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, documents = shared.value
-        hit = np.zeros(1 << 24, dtype=bool)
-        hit[common >> np.uint64(40)] = True
+        hit = np.zeros(1 << 22, dtype=bool)
+        hit[common >> np.uint64(42)] = True
         seen: set[int] = set()
         for batch in batches:
             for block in blocks(batch.column(1)):
@@ -138,7 +138,7 @@ def shingle_profiles(docs: DataFrame, words: int = WORDS, similarity: int = SIMI
                     if node is not None and node not in seen:
                         seen.add(node)
                         counts = np.zeros(len(tokens), dtype=np.int64)
-                        maybe = np.flatnonzero(hit[tokens >> np.uint64(40)])
+                        maybe = np.flatnonzero(hit[tokens >> np.uint64(42)])
                         if len(maybe):
                             at = np.minimum(np.searchsorted(common, tokens[maybe]), len(common) - 1)
                             counts[maybe] = np.where(common[at] == tokens[maybe], documents[at], 0)

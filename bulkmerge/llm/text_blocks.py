@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; numpy temporaries take about 50 times this. A longer text is one block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _U64 = np.uint64
 _RANDOM = np.random.default_rng(7).integers(1, 2**63, 256, dtype=_U64) | _U64(1)
