@@ -12,12 +12,12 @@ from bulkmerge.llm.exact_duplicates import without_exact_duplicates
 from bulkmerge.llm.mixing import mixed_documents
 from bulkmerge.llm.near_duplicates import without_near_duplicates
 from bulkmerge.llm.quality import good_documents
-from bulkmerge.llm.storage import read_table, written
+from bulkmerge.llm.storage import read_table, with_small_batches, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
-    return good_documents(docs)
+    return good_documents(with_small_batches(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
