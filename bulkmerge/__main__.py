@@ -17,12 +17,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from bulkmerge.plans import jobs, streams
+from bulkmerge.plans import jobs, recovery, standing, streams
 
 
 def available_jobs() -> dict:
     out = {}
-    for module in (jobs, streams):
+    for module in (jobs, recovery, standing, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:

@@ -65,14 +65,14 @@ def explode_elements(payloads: DataFrame, for_typing: bool = True) -> DataFrame:
     """One row per top-level element of each accepted body: import_id, received_at, entry_index, value.
 
     Takes raw or checked payloads.  Refused bodies have no elements and explode
-    to nothing, so no verdict filter (which would repeat the parse) is needed.
+    to a row without a position.  It is dropped afterwards: a filter before the
+    explosion, which Spark adds to a plain `posexplode` too, would repeat the parse.
     The position comes from the array itself, so numbering never depends on
     partitioning.  The body is dropped before exploding.
     """
     checked = payloads if "elements" in payloads.columns else checked_payloads(payloads, for_typing)
-    return checked.select(
-        "import_id", "received_at", F.posexplode("elements").alias("pos", "value")
-    ).select("import_id", "received_at", (F.col("pos") + 1).cast("bigint").alias("entry_index"), "value")
+    exploded = checked.select("import_id", "received_at", F.posexplode_outer("elements").alias("pos", "value"))
+    return exploded.filter(F.col("pos").isNotNull()).select("import_id", "received_at", (F.col("pos") + 1).cast("bigint").alias("entry_index"), "value")
 
 
 def explode_entries(payloads: DataFrame) -> DataFrame:

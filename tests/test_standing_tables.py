@@ -11,7 +11,7 @@ import pytest
 from bulkmerge.operators.insights import resubmitted_payloads
 from bulkmerge.plans import jobs
 from bulkmerge.session import configure
-from bulkmerge.sources.payloads import check_payloads, count_entries
+from bulkmerge.sources.payloads import check_payloads, count_entries, explode_elements
 from tests.helpers import by_id, entry, film, films_df, full_entry, payloads_df, uid
 
 BODIES = [
@@ -75,3 +75,9 @@ def test_bodies_are_not_shuffled(spark, report):
     configure(spark)
     plan = report(payloads_df(spark, BODIES))._jdf.queryExecution().optimizedPlan().toString()
     assert "first(import_id" not in plan and "first(body" not in plan and "Aggregate" in plan
+
+
+def test_entries_are_expanded_with_one_parse(spark):
+    configure(spark)
+    plan = explode_elements(payloads_df(spark, BODIES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
