@@ -22,13 +22,13 @@ from bulkmerge.plans.imports import (
     typed_line_entries, typed_payload_entries,
 )
 from bulkmerge.plans.staging import stage_into
-from bulkmerge.session import new_dir
+from bulkmerge.session import new_dir, standing_dir
 from bulkmerge.sources import payloads as src
 from bulkmerge.sources.lines import distinct_lines
-from bulkmerge.sources.tables import table_path
+from bulkmerge.sources.tables import read_table, table_path
 from bulkmerge.spec import BATCH_SIZE, FILM_COLUMNS
 from bulkmerge.streaming import imports
-from bulkmerge.streaming.storage import append_new
+from bulkmerge.streaming.storage import append_new, complete, exists
 
 TYPED_COLUMNS = [
     "import_id", "entry_index", "id", "title", "description", "rating", "published", "subscriber_emails", "type_error",
@@ -325,7 +325,16 @@ def _import_messages(r: ImportResult) -> tuple[DataFrame, DataFrame]:
 MESSAGE_COLUMNS = ["movie_id", "recipient_pos", "email", "sender", "subject", "body_text", "body_html"]
 
 
-def _send_new(messages: DataFrame, source: str, out: str, outbox: str, by_source: bool = False) -> DataFrame:
+def _log_new(identified: DataFrame, base_dir: str, out: str) -> None:
+    """Append the messages' rows to the standing log under `out`, which starts as the given notification log."""
+    spark, path = identified.sparkSession, f"{out}/log"
+    given = table_path(base_dir, "notification_log")
+    if not complete(spark, path) and exists(spark, given):
+        read_table(spark, base_dir, "notification_log").write.mode("overwrite").parquet(path)
+    append_new(identified.select("id", "email", "movie_id", F.col("app_t").alias("created_at")), path)
+
+
+def _send_new(messages: DataFrame, source: str, base_dir: str, out: str, outbox: str, by_source: bool = False) -> DataFrame:
     """Append to the standing outbox and log under `out` the messages that they lack; returns the outbox.
 
     A message is known by its `source` (import or edit), film and place on the film's list.
@@ -335,25 +344,22 @@ def _send_new(messages: DataFrame, source: str, out: str, outbox: str, by_source
     if by_source:
         rows = rows.hint("rebalance", F.col(source))  # few files per source, and large sources split
     sent = append_new(rows, f"{out}/{outbox}", partition_by=(source,) if by_source else ())
-    append_new(_sent_log(known), f"{out}/log")
+    _log_new(known, base_dir, out)
     known.unpersist()
     return sent.select(source, *MESSAGE_COLUMNS)
 
 
-def _sent_log(identified: DataFrame) -> DataFrame:
-    return identified.select("id", "email", "movie_id", F.col("app_t").alias("created_at"))
-
-
 def notify_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages for every film each import changed, read as the film stood after that import.
 
-    Appends them to the outbox (a folder per import) and the notification log under `out_dir`, without
-    those already there, and writes the rejected recipients; returns the outbox.
+    Appends them to the outbox (a folder per import) and the notification log under `out_dir` (by default a folder
+    that all runs over these tables share), without those already there, and writes the rejected recipients; returns
+    the outbox.
     """
     r, _, payloads = _payload_run(spark, base_dir)
     messages, rejected = _import_messages(r)
-    out = out_dir or new_dir(spark, "notify")
-    sent = _send_new(messages, "import_id", out, "outbox", by_source=True)
+    out = out_dir or standing_dir(spark, "notifications", base_dir)
+    sent = _send_new(messages, "import_id", base_dir, out, "outbox", by_source=True)
     _write(rejected.select("import_id", "movie_id", "recipient_pos", "email"), f"{out}/rejected")
     r.release()
     payloads.unpersist()
@@ -361,11 +367,14 @@ def notify_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def log_notifications(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Log rows of all messages, with ids stable across reruns; the log under `out_dir` gains those it lacks."""
+    """Log rows of all messages, with ids stable across reruns; the standing log gains those it lacks.
+
+    The log lies under `out_dir`, by default where `notify_subscribers` keeps it, and starts as the given log.
+    """
     r, _, _ = _payload_run(spark, base_dir)
     messages, _ = _import_messages(r)
     known = notify.log_rows(messages, ["import_id", "movie_id", "recipient_pos"])
-    append_new(_sent_log(known), f"{out_dir or new_dir(spark, 'notify')}/log")
+    _log_new(known, base_dir, out_dir or standing_dir(spark, "notifications", base_dir))
     return known.select("id", "import_id", "movie_id", "recipient_pos", "email", F.col("app_t").alias("created_at"))
 
 
@@ -472,7 +481,8 @@ def notify_edit_subscribers(spark: SparkSession, base_dir: str, out_dir: str | N
         F.col("app_seq").alias("edit_id"), "id", "title", "subscriber_emails", "app_t"
     )
     messages, _ = notify.messages_for(changed, ["edit_id", "app_t"])
-    sent = _send_new(messages, "edit_id", out_dir or new_dir(spark, "notify"), "edit_outbox")
+    out = out_dir or standing_dir(spark, "notifications", base_dir)
+    sent = _send_new(messages, "edit_id", base_dir, out, "edit_outbox")
     r.release()
     return sent
 

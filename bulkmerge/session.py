@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def standing_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder that every run of a job over the tables of `base_dir` adds to.
+
+    It lies under `spark.checkpoint.dir`, so later applications find it again; without that setting it
+    lasts as long as the session.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    tables = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{(configured or work_dir(spark)).rstrip('/')}/standing/{name}-{tables}"
+
+
 def new_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one job's outputs."""
     import uuid

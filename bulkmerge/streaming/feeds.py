@@ -9,6 +9,7 @@ from bulkmerge.operators.coerce import coerce_fields
 from bulkmerge.operators.ledger import track_import
 from bulkmerge.session import configure
 from bulkmerge.sources.lines import line_elements
+from bulkmerge.streaming.storage import batch_dir, complete_batches, write_once
 from bulkmerge.spec import ENTRY_LINE_SCHEMA, IMPORT_RUN_SCHEMA
 
 TYPED_COLUMNS = [
@@ -42,24 +43,29 @@ def run_typed_lines_stream(spark: SparkSession, source: str, out_dir: str, files
 
 
 def run_run_tracking_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Keep each import's start, finish, attempts and failures in the state store.
+    """Keep each import's start, finish, attempts and failures in the state store; returns the current ones.
 
-    The aggregate is the batch `track_import` run incrementally; after each
-    micro-batch the whole current table is written out.
+    The aggregate is the batch `track_import` run incrementally. Every micro-batch adds a folder with the imports that
+    changed, so a write that breaks off leaves all earlier ones readable; an import's newest row counts.
     """
     out = out_dir.rstrip("/")
     runs = spark.readStream.schema(IMPORT_RUN_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    tracked = track_import(runs)
 
-    def write_current(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/tracked")
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, batch_dir(f"{out}/tracked", batch_id))
 
     query = (
-        track_import(runs)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write_current)
+        tracked.writeStream.outputMode("update")
+        .foreachBatch(write_changed)
         .option("checkpointLocation", f"{out}/checkpoints/tracked")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/tracked")
+    done = complete_batches(spark, f"{out}/tracked")
+    if not done:
+        return spark.createDataFrame([], tracked.schema)
+    read = spark.read.option("basePath", f"{out}/tracked").parquet(*(batch_dir(f"{out}/tracked", n) for n in done))
+    newest = read.groupBy("import_id").agg(F.max_by(F.struct(*tracked.columns), "batch").alias("row"))
+    return newest.select("row.*")

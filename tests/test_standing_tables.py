@@ -10,9 +10,11 @@ import pytest
 
 from bulkmerge.operators.insights import resubmitted_payloads
 from bulkmerge.plans import jobs
-from bulkmerge.session import configure
+from bulkmerge.session import configure, standing_dir
 from bulkmerge.sources.payloads import check_payloads, count_entries, explode_elements
-from tests.helpers import by_id, entry, film, films_df, full_entry, payloads_df, uid
+from bulkmerge.spec import NOTIFICATION_LOG_SCHEMA
+from bulkmerge.streaming.imports import run_change_release, run_import_stream
+from tests.helpers import T0, by_id, entry, film, films_df, full_entry, payloads_df, uid
 
 BODIES = [
     ("i1", 0, [entry(1, title="First"), full_entry(2)]),
@@ -81,3 +83,28 @@ def test_entries_are_expanded_with_one_parse(spark):
     configure(spark)
     plan = explode_elements(payloads_df(spark, BODIES))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_the_given_log_is_continued_by_every_run(spark, tmp_path):
+    """Without an output folder, all runs over the same tables share one outbox and one log."""
+    base = tables(spark, tmp_path / "in", BODIES)
+    old = [("0" * 8 + "-0000-4000-8000-" + "0" * 12, "a@example.com", uid(1), T0)]
+    spark.createDataFrame(old, NOTIFICATION_LOG_SCHEMA).write.parquet(f"{base}/notification_log.parquet")
+    for _ in range(2):
+        assert jobs.notify_subscribers(spark, base).count() == 2
+        new = {r.id for r in jobs.log_notifications(spark, base).collect()}
+        log = spark.read.parquet(f"{standing_dir(spark, 'notifications', base)}/log").collect()
+        assert len(log) == 3 and {r.id for r in log} == new | {old[0][0]}
+        assert [tuple(r) for r in log if r.id == old[0][0]] == old
+
+
+def test_a_change_set_appears_whole_or_not_at_all(spark, tmp_path):
+    """A write that broke off leaves files aside; the repeated one is released once."""
+    base, out = tables(spark, tmp_path / "in", BODIES), str(tmp_path / "out")
+    half = spark.range(3)
+    half.write.parquet(f"{out}/changes-unpublished/0-broken")
+    os.remove(f"{out}/changes-unpublished/0-broken/_SUCCESS")
+    run_import_stream(spark, f"{base}/payloads[.]parquet", f"{base}/films.parquet", out, files_per_trigger=100)
+    for _ in range(2):
+        released = sorted(tuple(r) for r in run_change_release(spark, out).collect())
+        assert released == [("i1", uid(1)), ("i1", uid(2)), ("i2", uid(1)), ("i2", uid(2)), ("i3", uid(2))]
