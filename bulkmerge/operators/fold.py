@@ -21,11 +21,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bulkmerge.functions.text import is_blank_text
 from bulkmerge.spec import RATING_MAX, RATING_MIN, STATUSES
 
+#: Events of one film in the order in which they apply; entries of one batch are equal in all of these.
+EVENT_ORDER = ["app_t", "kind", "app_seq", "app_id", "batch_index"]
+
 FOLD_INPUT_COLUMNS = [
     "rec", "id", "app_t", "kind", "app_seq", "app_id", "import_id", "batch_index", "entry_index",
     "quarantine", "title", "description", "rating", "published", "publishing_status",
@@ -80,6 +84,9 @@ class _Output:
     def entry(self, e, action, pre, post=None, reason=None):
         self._row("E", e["id"], e, action, reason, pre, post)
 
+    def asked(self, e, state):
+        self._row("S", e["id"], e, None, None, None, state)
+
     def final(self, fid, state):
         self._row("F", fid, None, None, None, None, state)
 
@@ -208,9 +215,13 @@ def _apply_group(state, group, out):
 
 
 def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: fold the sorted events of each film of one partition."""
+    """mapInArrow body: fold the sorted events of each film of one partition.
+
+    Where rows have a column `part`, each part of a film starts anew from its own stored row. A row with rec -1
+    asks for the film's state at its place.
+    """
     out = _Output()
-    cur_id = None
+    cur_id = cur_part = None
     state = None
     group = []
     gkey = None
@@ -220,17 +231,24 @@ def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [d[k] for k in names]
         for values in zip(*columns):
             row = dict(zip(names, values))
-            fid = row["id"]
-            if fid != cur_id:
+            fid, part = row["id"], row.get("part")
+            if fid != cur_id or part != cur_part:
                 if group:
                     state = _apply_group(state, group, out)
                     group = []
                 if state is not None:
                     out.final(cur_id, state)
-                cur_id, state, gkey = fid, None, None
+                cur_id, cur_part, state, gkey = fid, part, None, None
             if row["rec"] == 0:
                 state = {k: row[k] for k in _STATE_FIELDS + ("created_at", "updated_at", "tb", "db")}
                 continue
+            if row["rec"] < 0:
+                if group:
+                    state = _apply_group(state, group, out)
+                    group = []
+                if state is not None:
+                    out.asked(row, state)
+                continue
             key = (row["app_t"], row["kind"], row["app_seq"], row["app_id"], row["batch_index"])
             if group and key != gkey:
                 state = _apply_group(state, group, out)
@@ -247,6 +265,21 @@ def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out.flush()
 
 
+def stored_rows(films: DataFrame, *more: Column) -> DataFrame:
+    """Catalogue rows in the form of FOLD_INPUT_COLUMNS (rec 0), followed by `more` columns."""
+    null = {
+        "app_t": "timestamp_ntz", "kind": "int", "app_seq": "bigint", "app_id": "string", "import_id": "string",
+        "batch_index": "bigint", "entry_index": "bigint", "quarantine": "boolean", "published": "boolean",
+        "vn": "boolean", "rok": "boolean",
+    }
+    known = {
+        "rec": F.lit(0),
+        "tb": F.coalesce(is_blank_text(F.col("title")), F.lit(False)),
+        "db": F.coalesce(is_blank_text(F.col("description")), F.lit(False)),
+    } | {name: F.lit(None).cast(kind) for name, kind in null.items()}
+    return films.select(*[known.get(name, F.col(name)).alias(name) for name in FOLD_INPUT_COLUMNS], *more)
+
+
 def run_fold(events: DataFrame, film_rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Shuffle events and stored rows by film id, sort, and fold each film in order.
 
@@ -259,6 +292,6 @@ def run_fold(events: DataFrame, film_rows: DataFrame, num_partitions: int | None
     both = film_rows.select(*FOLD_INPUT_COLUMNS).unionByName(events.select(*FOLD_INPUT_COLUMNS))
     parts = [num_partitions] if num_partitions else []
     ordered = both.repartition(*parts, "id").sortWithinPartitions(
-        "id", "rec", "app_t", "kind", "app_seq", "app_id", "batch_index", F.col("entry_index")
+        "id", "rec", *EVENT_ORDER, "entry_index"
     )
     return ordered.mapInArrow(fold_events, FOLD_OUTPUT_DDL)

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from bulkmerge.functions.rules import rating_in_range, rating_ok, valid_as_new
 from bulkmerge.functions.text import is_blank, is_blank_text
 from bulkmerge.operators.fatal import resolve_fatal_batches
-from bulkmerge.operators.fold import run_fold
+from bulkmerge.operators.fold import run_fold, stored_rows
+from bulkmerge.operators.hot import HOT_EVENTS, fold_hot_films, hot_films
 from bulkmerge.operators.single import apply_single_events
 from bulkmerge.spec import ERROR_PREFIX, FILM_COLUMNS, IMPORT_RULES
 
@@ -158,7 +159,7 @@ class ImportResult:
 
 
 def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None = None,
-                 relational_singles: bool = False) -> ImportResult:
+                 relational_singles: bool = False, hot_events: int = HOT_EVENTS) -> ImportResult:
     """Apply all events to `films` in event order; see the module docstring.
 
     With `relational_singles`, films named by exactly one event are judged
@@ -168,12 +169,15 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
     is named once (bulk loads and backfills: about 25% faster there, about
     45% slower on imports where a quarter of the films repeat).
 
+    Films with more than `hot_events` events are cut into parts that many tasks apply (`operators.hot`).
+
     Which batches are void is settled first, so every entry is folded once and its outcome
     depends on no unrelated import.
     """
     ev = with_flags(events.select(*EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     first_fatal, fatal_keys, cached = resolve_fatal_batches(ev, films.select("id"))
-    fold, settled, counted = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles)
+    fold, settled, counted = _fold(films, ev, first_fatal, fatal_keys, num_partitions, relational_singles,
+                                   hot_events)
     finals = fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
     snapshot = films.join(finals.select("id"), "id", "left_anti").select(*FILM_COLUMNS).unionByName(finals)
     outcomes = fold.filter(F.col("out") == "E").select(*OUTCOME_COLUMNS).unionByName(settled)
@@ -188,7 +192,8 @@ def apply_events(films: DataFrame, events: DataFrame, num_partitions: int | None
 
 
 def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: DataFrame,
-          num_partitions: int | None, relational_singles: bool) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+          num_partitions: int | None, relational_singles: bool,
+          hot_events: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Classify voided and id-less entries, fold the rest.
 
     Returns the fold and the settled outcomes, both cached, and whatever else is cached for them.
@@ -235,6 +240,7 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
     single, cached = None, []
+    hot = hot_films(ev, hot_events)
     if relational_singles:
         # Films named by one event are judged relationally; only the others need the ordered fold.
         counted = fold_in.withColumn("_events", F.count(F.lit(1)).over(Window.partitionBy("id")))
@@ -242,21 +248,17 @@ def _fold(films: DataFrame, ev: DataFrame, first_fatal: DataFrame, fatal_keys: D
         cached.append(counted)
         single = counted.filter(F.col("_events") == 1).drop("_events")
         fold_in = counted.filter(F.col("_events") > 1).drop("_events")
+    hot_in = None
+    if hot is not None:
+        hot_in = fold_in.join(hot, "id", "left_semi")
+        fold_in = fold_in.join(hot, "id", "left_anti")
     named = films.join(fold_in.select("id").distinct(), "id", "left_semi")
-    film_rows = named.select(
-        F.lit(0).alias("rec"), "id",
-        F.lit(None).cast("timestamp_ntz").alias("app_t"), F.lit(None).cast("int").alias("kind"),
-        F.lit(None).cast("bigint").alias("app_seq"), F.lit(None).cast("string").alias("app_id"),
-        F.lit(None).cast("string").alias("import_id"), F.lit(None).cast("bigint").alias("batch_index"),
-        F.lit(None).cast("bigint").alias("entry_index"), F.lit(None).cast("boolean").alias("quarantine"),
-        "title", "description", "rating", F.lit(None).cast("boolean").alias("published"),
-        "publishing_status", "subscriber_emails", "created_at", "updated_at",
-        F.lit(None).cast("boolean").alias("vn"), F.lit(None).cast("boolean").alias("rok"),
-        F.coalesce(is_blank_text(F.col("title")), F.lit(False)).alias("tb"),
-        F.coalesce(is_blank_text(F.col("description")), F.lit(False)).alias("db"),
-    )
-    folded = run_fold(fold_in, film_rows, num_partitions)
+    folded = run_fold(fold_in, stored_rows(named), num_partitions)
     if single is not None:
         folded = folded.unionByName(apply_single_events(single, films))
+    if hot_in is not None:
+        split, states = fold_hot_films(hot_in, films.join(hot, "id", "left_semi"), hot_events)
+        cached += [states, hot]
+        folded = folded.unionByName(split)
     fold = folded.persist(StorageLevel.MEMORY_AND_DISK)
     return fold, settled, cached
