@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that go into one text; longer dialogues continue in further parts.
-PART_TURNS = 64
-#: Turns of one part that are rendered together; more of them, which share turn numbers, go to further shards.
-SHARD_TURNS = 1024
 #: Turns before a further part that are repeated at its head, besides the system's, as what its first replies answer.
 CARRIED_TURNS = 8
 
@@ -42,51 +38,41 @@ def _last(turns: str | Column) -> Column:
     return F.slice(turns, F.greatest(F.size(turns) - CARRIED_TURNS + 1, F.lit(1)), F.lit(CARRIED_TURNS))
 
 
-def _carried(parts: DataFrame, sizes: DataFrame) -> DataFrame:
+def _carried(parts: DataFrame) -> DataFrame:
     """(c, p, carried) for every part p but the first of a dialogue c: the system's turns and the last ones before it."""
-    long = sizes.groupBy("conv_id").agg(F.count("*").alias("parts")).filter("parts > 1").select(F.col("conv_id").alias("c"))
-    ends = (
-        parts.join(long, F.col("conv_id").eqNullSafe(F.col("c")), "left_semi")
-        .select("conv_id", "part", F.filter("turns", lambda t: t["speaker"] == "system").alias("system"), _last("turns").alias("ending"))
-        .groupBy("conv_id", "part")
-        .agg(F.flatten(F.collect_list("system")).alias("system"), F.array_sort(F.flatten(F.collect_list("ending"))).alias("ending"))
-        .withColumn("ending", _last("ending"))
-    )
-    order = Window.partitionBy("conv_id").orderBy(F.col("part").asc_nulls_last())
-    # No part is empty, so that many parts hold enough turns.
-    system = F.flatten(F.collect_list("system").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    ending = F.flatten(F.collect_list("ending").over(order.rowsBetween(-CARRIED_TURNS, -1)))
-    return ends.select("conv_id", "part", system.alias("system"), ending.alias("ending")).select(
+    before = Window.partitionBy("conv_id").orderBy("part")
+    # No part but the last is shorter than the others, so that many parts hold enough turns.
+    system = F.flatten(F.collect_list(F.filter("turns", lambda t: t["speaker"] == "system")).over(before.rowsBetween(Window.unboundedPreceding, -1)))
+    ending = F.flatten(F.collect_list(_last("turns")).over(before.rowsBetween(-CARRIED_TURNS, -1)))
+    return parts.select("conv_id", "part", system.alias("system"), ending.alias("ending")).filter("part > 0").select(
         F.col("conv_id").alias("c"),
         F.col("part").alias("p"),
         F.array_sort(F.array_distinct(F.concat("system", _last("ending")))).alias("carried"),
     )
 
 
-def perspectives(conversations: DataFrame, speaker: str = "role") -> DataFrame:
-    """(conv_id, perspective, part, shard, n_turns, text, mask) for every participant and part of a dialogue.
+def perspectives(conversations: DataFrame, speaker: str = "role", part_turns: int | None = None) -> DataFrame:
+    """(conv_id, perspective, part, n_turns, text, mask) for every participant of a dialogue.
 
     `conversations` has conv_id, turn, text and the column named by `speaker`; speaker 'system' gives
     instructions and takes no part. `mask` lists the spans (start, end) of `text`, in characters, that
-    the assistant speaks. A part holds the turns of 64 turn numbers, those without one last, in the order of
-    turn, speaker and text. Further parts open with the system's turns and the last others before them, which
-    are neither counted in `n_turns` nor in `mask`. Repeated rows count once. A null text is an empty turn, a null speaker an
+    the assistant speaks. Turns stand in the order of turn (those without a number last), speaker and text.
+
+    Every dialogue is rendered whole, as part 0, unless `part_turns` is given: then so many successive turns make a
+    part. Further parts open with the system's turns and the last others before them, which are neither counted
+    in `n_turns` nor in `mask`. Repeated rows count once. A null text is an empty turn, a null speaker an
     unknown user, a null conv_id one more dialogue. Control marks inside texts and names are broken up. A
     dialogue in which only the system speaks gives no row, an empty table no rows; other columns are ignored.
     """
     plain = lambda c: F.replace(F.col(c).cast("string"), F.lit("<|"), F.lit("< |"))
     turns = conversations.select(
         "conv_id",
-        F.floor(F.col("turn") / PART_TURNS).alias("part"),
         F.struct(F.col("turn").isNull().alias("last"), "turn", plain(speaker).alias("speaker"), plain("text").alias("text")).alias("t"),
     ).distinct()
-    keys = ["conv_id", "part"]
-    shards = turns.groupBy(keys).agg(F.ceil(F.count("*") / SHARD_TURNS).alias("shards"))
-    crowded = shards.filter("shards > 1").toDF("c", "p", "shards")
-    placed = turns.join(crowded, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left")
+    nth = F.row_number().over(Window.partitionBy("conv_id").orderBy("t")) - 1
     parts = (
-        placed.withColumn("shard", F.coalesce(F.pmod(F.xxhash64("t"), "shards"), F.lit(0)))
-        .groupBy("conv_id", "part", "shard")
+        turns.withColumn("part", F.lit(0) if part_turns is None else F.floor(nth / part_turns).cast("int"))
+        .groupBy("conv_id", "part")
         .agg(F.array_sort(F.collect_list("t")).alias("turns"))
     )
     speakers = (
@@ -94,12 +80,14 @@ def perspectives(conversations: DataFrame, speaker: str = "role") -> DataFrame:
         .filter("perspective <> 'system'")
         .distinct()
     )
-    carried = _carried(parts, shards)
-    headed = parts.join(carried, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left").select(
-        parts["*"], F.coalesce("carried", F.slice("turns", 1, 0)).alias("carried")
-    )
+    none = F.slice("turns", 1, 0)
+    if part_turns is None:
+        headed = parts.withColumn("carried", none)
+    else:
+        same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p"))
+        headed = parts.join(_carried(parts), same, "left").select(parts["*"], F.coalesce("carried", none).alias("carried"))
     return (
         headed.join(speakers, F.col("conv_id").eqNullSafe(F.col("c")))
         .withColumn("rendered", F.expr(_RENDER))
-        .select("conv_id", "perspective", "part", "shard", F.size("turns").alias("n_turns"), "rendered.text", "rendered.mask")
+        .select("conv_id", "perspective", "part", F.size("turns").alias("n_turns"), "rendered.text", "rendered.mask")
     )
