@@ -68,10 +68,13 @@ def line_events(batched: DataFrame) -> DataFrame:
     return _events(batched, F.col("import_id"), F.col("import_time"), KIND_LINE, F.lit(0), True)
 
 
-def run_events(batched: DataFrame) -> DataFrame:
-    """Entries of replayed runs (run_id, started_at, import_id, batch_index, ...)."""
+def run_events(batched: DataFrame, kind: int = KIND_PAYLOAD) -> DataFrame:
+    """Entries applied by logged runs (run_id, started_at, import_id, batch_index, ...).
+
+    Runs of bodies stop at fatal entries, runs of lines quarantine them.
+    """
     app_id = F.concat(F.col("import_id"), F.lit("#"), F.col("run_id").cast("string"))
-    return _events(batched, app_id, F.col("started_at"), KIND_PAYLOAD, F.col("run_id"), False)
+    return _events(batched, app_id, F.col("started_at"), kind, F.col("run_id"), kind == KIND_LINE)
 
 
 def edit_events(edits: DataFrame) -> DataFrame:
