@@ -125,6 +125,11 @@ class ImportResult:
             df.unpersist()
         self.cached.clear()
 
+    def changed_films(self) -> DataFrame:
+        """The final rows of the films that were inserted or changed."""
+        finals = self.fold.filter(F.col("out") == "F").select(*FILM_COLUMNS)
+        return finals.join(self.changes.select("id").distinct(), "id", "left_semi")
+
     def errors(self) -> DataFrame:
         """Messages of rejected entries, judged against the row before their batch."""
         rej = self.outcomes.filter((F.col("action") == "reject") & (F.col("kind") != KIND_EDIT))

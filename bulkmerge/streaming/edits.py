@@ -4,7 +4,7 @@ Each micro-batch stores its edits not seen before, then re-derives every film
 they touch from the stored catalogue and all of that film's edits, applied in
 (edited_at, edit_id) order.  A late edit therefore lands where it belongs in
 the film's history instead of on top of it.  Only touched films are
-recomputed; the rest of the snapshot is carried over by an anti-join.
+recomputed, and only the parts of the catalogue that hold them are written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkmerge.plans.imports import edit_import
-from bulkmerge.spec import FILM_COLUMNS, FILM_EDIT_SCHEMA, FILM_SCHEMA
+from bulkmerge.spec import FILM_EDIT_SCHEMA, FILM_SCHEMA
+from bulkmerge.streaming.catalogue import StoredCatalogue
 from bulkmerge.streaming.storage import batch_dir, complete, complete_batches, write_once
 
 
@@ -22,6 +23,7 @@ class EditStream:
         self.spark = spark
         self.films_path = films_path
         self.out = out_dir.rstrip("/")
+        self.catalogue = StoredCatalogue(spark, films_path, f"{self.out}/snapshots")
 
     def _stored(self, root: str, below: int, schema) -> DataFrame | None:
         done = complete_batches(self.spark, root, below)
@@ -30,8 +32,7 @@ class EditStream:
         return self.spark.read.schema(schema).parquet(*[batch_dir(root, n) for n in done])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        snap_path = batch_dir(f"{self.out}/snapshots", batch_id)
-        if complete(self.spark, snap_path):
+        if complete(self.spark, batch_dir(f"{self.out}/snapshots", batch_id)):
             return
         base = self.spark.read.schema(FILM_SCHEMA).parquet(self.films_path)
         earlier = self._stored(f"{self.out}/edits", batch_id, FILM_EDIT_SCHEMA)
@@ -42,18 +43,11 @@ class EditStream:
         fresh = self.spark.read.schema(FILM_EDIT_SCHEMA).parquet(batch_dir(f"{self.out}/edits", batch_id))
         history = fresh if earlier is None else earlier.unionByName(fresh)
         touched = fresh.filter(F.col("film_id").isNotNull()).select(F.col("film_id").alias("id")).distinct()
-        snaps = complete_batches(self.spark, f"{self.out}/snapshots", batch_id)
-        current = (
-            self.spark.read.schema(FILM_SCHEMA).parquet(batch_dir(f"{self.out}/snapshots", snaps[-1]))
-            if snaps else base
-        )
         redo = edit_import(
             base.join(touched, "id", "left_semi"),
             history.join(touched.select(F.col("id").alias("film_id")), "film_id", "left_semi"),
         )
-        rederived = redo.snapshot.select(*FILM_COLUMNS)
-        snapshot = current.join(touched, "id", "left_anti").select(*FILM_COLUMNS).unionByName(rederived)
-        write_once(snapshot, snap_path)
+        self.catalogue.put(redo.snapshot, complete_batches(self.spark, f"{self.out}/snapshots", batch_id), batch_id)
         redo.release()
 
 
@@ -68,6 +62,4 @@ def run_edit_stream(spark: SparkSession, source: str, films_path: str, out_dir:
         .start()
     )
     query.awaitTermination()
-    done = complete_batches(spark, f"{out}/snapshots")
-    path = batch_dir(f"{out}/snapshots", done[-1]) if done else films_path
-    return spark.read.schema(FILM_SCHEMA).parquet(path)
+    return StoredCatalogue(spark, films_path, f"{out}/snapshots").films(complete_batches(spark, f"{out}/snapshots"))
