@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import small_or_shuffled, written
 from .text_blocks import binary
 
-#: Keys that a bucket may hold before it is split, and the most directory bits.
-BUCKET_KEYS = 2_000
+#: Bytes of text that a bucket may receive before it is split, and the most directory bits.
+BUCKET_BYTES = 16 << 20
 DIRECTORY_BITS = 20
 #: Bytes of text a task holds before it hands its folded copies on.
 FOLDED_BYTES = 32 << 20
@@ -37,47 +38,42 @@ def _keyed(text: bytes, key_bits: int) -> tuple[int, str, bytes]:
     return key - (key >> 63 << 64), digest.hexdigest(), text
 
 
-def grow_directory(keys_per_slot: np.ndarray, capacity: int) -> np.ndarray:
-    """The bucket of every finest directory slot, after splitting overfull buckets.
+def grow_directory(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """The bucket of every finest directory slot, given what falls into each, after splitting overfull buckets.
 
-    The directory starts with one bucket and doubles whenever a bucket as deep as the directory is
-    overfull; a bucket of a single finest slot is never split. The number of slots is a power of two.
+    The directory starts with one bucket. While a bucket as deep as the directory is overfull, the directory
+    doubles and such buckets are halved. One finest slot is never split. The number of slots is a power of two.
     """
-    depth, finest = 0, len(keys_per_slot).bit_length() - 1
-    directory = [0]
-    local_depth, held = [0], [int(keys_per_slot.sum())]
-    while any(n > capacity and d < finest for n, d in zip(held, local_depth)):
-        full = next(i for i, n in enumerate(held) if n > capacity and local_depth[i] < finest)
-        if local_depth[full] == depth:
-            directory = [bucket for bucket in directory for _ in (0, 1)]
-            depth += 1
-        slots = [i for i, bucket in enumerate(directory) if bucket == full]
-        upper = slots[len(slots) // 2 :]
-        for slot in upper:
-            directory[slot] = len(held)
-        width = len(keys_per_slot) >> depth
-        moved = int(keys_per_slot[upper[0] * width : (upper[-1] + 1) * width].sum())
-        held[full] -= moved
-        local_depth[full] += 1
-        held.append(moved)
-        local_depth.append(local_depth[full])
-    return np.repeat(np.array(directory), len(keys_per_slot) >> depth)
+    directory = np.zeros(1, dtype=np.int64)
+    full = sizes.sum(keepdims=True) > capacity
+    while full.any() and len(directory) < len(sizes):
+        directory, full = np.repeat(directory, 2), np.repeat(full, 2)
+        upper = np.flatnonzero(full)[1::2]  # both halves of an overfull bucket are marked
+        directory[upper] = directory.max() + 1 + np.arange(len(upper))
+        full &= sizes.reshape(len(directory), -1).sum(axis=1) > capacity
+    return np.repeat(directory, len(sizes) // len(directory))
 
 
 def text_keys(docs: DataFrame, key_bits: int = 64) -> DataFrame:
-    """(doc_id, key, text_sha256) for every row."""
+    """(doc_id, key, text_sha256, size, reader) for every row; `reader` is the number of the task that read it."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_keyed(text.as_py(), key_bits)[:2] for text in binary(batch.column(1))]
+            texts = binary(batch.column(1))
+            found = [_keyed(text.as_py(), key_bits)[:2] for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.string())],
-                ["doc_id", "key", "text_sha256"],
+                [
+                    batch.column(0),
+                    pa.array([k for k, _ in found], pa.int64()),
+                    pa.array([s for _, s in found], pa.string()),
+                    pc.binary_length(texts),
+                ],
+                ["doc_id", "key", "text_sha256", "size"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        keys, "doc_id long, key long, text_sha256 string"
-    )
+        keys, "doc_id long, key long, text_sha256 string, size long"
+    ).withColumn("reader", F.spark_partition_id())
 
 
 _FOLDED = "bucket int, key long, text_sha256 string, text binary, keep_id long, copies long"
@@ -95,15 +91,26 @@ def _greater(a: int | None, b: int | None) -> int | None:
     return b if a is None else a if b is None else max(a, b)
 
 
+def _where_equal(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of `left` on all columns of `right`, in which null equals null."""
+    names = {c: f"_equal_{c}" for c in right.columns}
+    condition = F.lit(True)
+    for name, other in names.items():
+        condition &= left[name].eqNullSafe(F.col(other))
+    return left.join(small_or_shuffled(right.withColumnsRenamed(names)), condition, how)
+
+
 def _index(docs: DataFrame, repeated: DataFrame, ids: DataFrame, key_bits: int, capacity: int) -> DataFrame:
-    """The chains of the `repeated` keys, from the texts of the documents in `ids`."""
-    keys = repeated.count()
-    bits = min(DIRECTORY_BITS, max(0, (keys // capacity).bit_length() + 2))
+    """The chains of the `repeated` keys (key, size), from the texts of the documents in `ids`."""
+    total = repeated.agg(F.sum("size")).first()[0] or 0
+    bits = min(DIRECTORY_BITS, (total // capacity).bit_length() + 2)
     slots = np.zeros(1 << bits, dtype=np.int64)
-    slot = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
-    for row in repeated.groupBy(slot.alias("slot")).agg(F.count("*").alias("keys")).collect():
-        slots[row["slot"]] = row["keys"]
+    slot = F.shiftrightunsigned("key", 64 - bits)
+    for row in repeated.groupBy(slot.alias("slot")).agg(F.sum("size").alias("size")).collect():
+        slots[row["slot"]] = row["size"]
     buckets = grow_directory(slots, capacity)
+    # Only buckets that receive something get a task.
+    buckets = np.unique(np.where(slots > 0, buckets, buckets[slots.argmax()]), return_inverse=True)[1]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, list] = {}
@@ -124,7 +131,7 @@ def _index(docs: DataFrame, repeated: DataFrame, ids: DataFrame, key_bits: int,
 
     def flush(held: dict[tuple, list]) -> Iterator[pa.RecordBatch]:
         rows = [
-            (int(buckets[(key % 2**64) >> (64 - bits)]) if bits else 0, key, digest, text, keep, copies)
+            (int(buckets[(key % 2**64) >> (64 - bits)]), key, digest, text, keep, copies)
             for (key, text), (digest, keep, copies) in held.items()
         ]
         for at in range(0, len(rows), 1000):
@@ -144,26 +151,28 @@ def _index(docs: DataFrame, repeated: DataFrame, ids: DataFrame, key_bits: int,
         yield _rows([(current, i, *entry) for i, entry in enumerate(texts.values())], _CHAINED)
 
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(small_or_shuffled(ids), "doc_id", "left_semi")
+        _where_equal(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "left_semi")
         .mapInArrow(fold, _FOLDED)
-        .repartition(max(1, int(buckets.max()) + 1), "bucket")
-        .sortWithinPartitions("bucket", "key")
+        .repartitionById(int(buckets.max()) + 1, "bucket")
+        .sortWithinPartitions("key")
         .drop("bucket")
         .mapInArrow(chain, _CHAINED)
     )
 
 
-def exact_duplicates(docs: DataFrame, key_bits: int = 64, capacity: int = BUCKET_KEYS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, key_bits: int = 64, capacity: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of `docs` (doc_id, text, ...).
 
     Of equal texts the row with the greatest doc_id is kept; of repeated rows with that doc_id, one.
-    A null text counts as empty, a null doc_id as less than any other. An empty table gives an empty
+    A null text counts as empty, a null doc_id as less than any other; rows without one count as copies too. An empty table gives an empty
     result; other columns are ignored. `text_sha256` is that of the lower-cased text in UTF-8.
     """
     entries = written(text_keys(docs, key_bits), "text_keys")
-    repeated = written(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "repeated_keys")
-    ids = entries.join(small_or_shuffled(repeated), "key", "left_semi").select("doc_id").distinct()
+    # A task sends each of its texts once, however many copies it reads; a byte more gives empty texts a size.
+    read = entries.groupBy("key", "reader").agg(F.count("*").alias("rows"), (F.max("size") + 1).alias("size"))
+    sent = read.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum("size").alias("size"))
+    repeated = written(sent.filter("rows > 1").select("key", "size"), "repeated_keys")
+    ids = entries.join(small_or_shuffled(repeated.select("key")), "key", "left_semi").select("doc_id").distinct()
     index = written(_index(docs, repeated, ids, key_bits, capacity), "text_index")
     rows = entries.groupBy("doc_id", "key", "text_sha256").agg(F.count("*").alias("rows"))
     found = small_or_shuffled(index.select("key", "text_sha256", "keep_id", "copies"))
@@ -185,16 +194,16 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `exact_duplicates` keeps, with all their columns."""
     found = written(exact_duplicates(docs), "exact_duplicates")
     dropped = found.filter("not kept").select("doc_id").distinct()
-    clean = docs.join(small_or_shuffled(dropped), "doc_id", "left_anti")
+    clean = _where_equal(docs, dropped, "left_anti")
     # A doc_id that several rows share can be dropped for one of them and kept for another.
-    both = written(found.filter("kept").join(dropped, "doc_id", "left_semi").select("doc_id", "text_sha256"), "shared_ids")
+    kept = found.filter("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
+    both = written(_where_equal(kept, dropped, "left_semi"), "shared_ids")
     if both.isEmpty():
         return clean
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), A_TO_Z, A_TO_Z.lower()), 256)
+    shared = _where_equal(docs, both.select("doc_id").distinct(), "left_semi").withColumn("_digest", digest)
     shared = (
-        docs.join(small_or_shuffled(both.select("doc_id").distinct()), "doc_id", "left_semi")
-        .withColumn("_digest", digest)
-        .join(both.select("doc_id", F.col("text_sha256").alias("_digest")), ["doc_id", "_digest"], "left_semi")
+        _where_equal(shared, both, "left_semi")
         .withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id", "_digest").orderBy(F.col("doc_id"))))
         .filter("_nth = 1")
     )
