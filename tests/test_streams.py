@@ -91,9 +91,9 @@ def test_import_stream_equals_batch_and_survives_restart_and_replay(spark):
     films_path = films_file(os.path.join(root, "films"), [film(1, status="published")])
     inbox = _land_payloads(root, PAYLOAD_FILES[:2])
     out = os.path.join(root, "out")
-    run_import_stream(spark, inbox, films_path, out)
+    run_import_stream(spark, inbox, films_path, out, files_per_trigger=1)
     land(inbox, "p2", PAYLOAD_FILES[2], PAYLOAD_SCHEMA, 3)
-    streamed = run_import_stream(spark, inbox, films_path, out)
+    streamed = run_import_stream(spark, inbox, films_path, out, files_per_trigger=1)
     batch = _batch_snapshot(spark, films_path, inbox)
     assert snapshot_rows(streamed) == snapshot_rows(batch.snapshot)
     assert {r["id"]: r["publishing_status"] for r in streamed.collect()}[uid(1)] == "unpublished"
@@ -170,3 +170,13 @@ def test_edit_stream_reorders_late_edits(spark):
     assert snapshot_rows(streamed) == snapshot_rows(batch)
     row = streamed.collect()[0]
     assert (row.title, row.rating) == ("Second", Decimal("4.0"))
+
+
+def test_waiting_files_share_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    films_path = films_file(os.path.join(root, "films"), [film(1, status="published")])
+    inbox = _land_payloads(root, PAYLOAD_FILES)
+    out = os.path.join(root, "out")
+    streamed = run_import_stream(spark, inbox, films_path, out)
+    assert [x for x in os.listdir(os.path.join(out, "snapshots")) if x.startswith("batch=")] == ["batch=" + "0" * 12]
+    assert snapshot_rows(streamed) == snapshot_rows(_batch_snapshot(spark, films_path, inbox).snapshot)
