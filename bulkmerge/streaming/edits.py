@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bulkmerge.plans.imports import edit_import
 from bulkmerge.spec import FILM_EDIT_SCHEMA, FILM_SCHEMA
 from bulkmerge.streaming.catalogue import StoredCatalogue
-from bulkmerge.streaming.storage import batch_dir, complete, complete_batches, write_once
+from bulkmerge.streaming.storage import batch_dir, complete, complete_batches, landed_files, write_once
 
 
 class EditStream:
@@ -52,9 +52,9 @@ class EditStream:
 
 
 def run_edit_stream(spark: SparkSession, source: str, films_path: str, out_dir: str,
-                    files_per_trigger: int = 1) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     out = out_dir.rstrip("/")
-    edits = spark.readStream.schema(FILM_EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    edits = landed_files(spark, FILM_EDIT_SCHEMA, source, files_per_trigger)
     query = (
         edits.writeStream.foreachBatch(EditStream(spark, films_path, out))
         .option("checkpointLocation", f"{out}/checkpoints/edits")

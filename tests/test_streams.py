@@ -164,7 +164,7 @@ def test_edit_stream_reorders_late_edits(spark):
     land(inbox, "e0", [edit(2, 10, title="Second")], FILM_EDIT_SCHEMA, 1)
     land(inbox, "e1", [edit(1, 5, title="First", rating=Decimal("4.0")), edit(2, 10, title="Second")],
          FILM_EDIT_SCHEMA, 2)
-    streamed = run_edit_stream(spark, inbox, films_path, os.path.join(root, "out"))
+    streamed = run_edit_stream(spark, inbox, films_path, os.path.join(root, "out"), files_per_trigger=1)
     films = spark.read.schema(FILM_SCHEMA).parquet(films_path)
     batch = edit_import(films, spark.read.schema(FILM_EDIT_SCHEMA).parquet(inbox)).snapshot
     assert snapshot_rows(streamed) == snapshot_rows(batch)
