@@ -9,7 +9,7 @@ from bulkmerge.operators.coerce import coerce_fields
 from bulkmerge.operators.ledger import track_import
 from bulkmerge.session import configure
 from bulkmerge.sources.lines import line_elements
-from bulkmerge.streaming.storage import batch_dir, complete_batches, write_once
+from bulkmerge.streaming.storage import batch_dir, complete_batches, landed_files, write_once
 from bulkmerge.spec import ENTRY_LINE_SCHEMA, IMPORT_RUN_SCHEMA
 
 TYPED_COLUMNS = [
@@ -17,7 +17,8 @@ TYPED_COLUMNS = [
 ]
 
 
-def run_typed_lines_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_typed_lines_stream(spark: SparkSession, source: str, out_dir: str,
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Type each distinct (import_id, entry_index) once, however late or often it is delivered.
 
     Deduplication keeps every key seen in the checkpointed state store (no
@@ -26,9 +27,7 @@ def run_typed_lines_stream(spark: SparkSession, source: str, out_dir: str, files
     """
     configure(spark)
     out = out_dir.rstrip("/")
-    lines = (
-        spark.readStream.schema(ENTRY_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    )
+    lines = landed_files(spark, ENTRY_LINE_SCHEMA, source, files_per_trigger)
     typed = coerce_fields(line_elements(lines.dropDuplicates(["import_id", "entry_index"])).drop("element"))
     query = (
         typed.select(*TYPED_COLUMNS)

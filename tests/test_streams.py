@@ -128,7 +128,7 @@ def test_typed_lines_stream_drops_late_redeliveries(spark):
     second = [line(3, json.dumps(entry(1, title="B")), 2), line(1, json.dumps(full_entry(1)), 0)]
     land(inbox, "l0", first, ENTRY_LINE_SCHEMA, 1)
     land(inbox, "l1", second, ENTRY_LINE_SCHEMA, 2)
-    got = run_typed_lines_stream(spark, inbox, os.path.join(root, "out"))
+    got = run_typed_lines_stream(spark, inbox, os.path.join(root, "out"), files_per_trigger=1)
     want = typed_line_entries(spark.read.schema(ENTRY_LINE_SCHEMA).parquet(inbox))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     assert got.count() == 3
