@@ -41,14 +41,15 @@ def run_typed_lines_stream(spark: SparkSession, source: str, out_dir: str,
     return spark.read.parquet(f"{out}/typed").select(*TYPED_COLUMNS)
 
 
-def run_run_tracking_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_run_tracking_stream(spark: SparkSession, source: str, out_dir: str,
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Keep each import's start, finish, attempts and failures in the state store; returns the current ones.
 
     The aggregate is the batch `track_import` run incrementally. Every micro-batch adds a folder with the imports that
     changed, so a write that breaks off leaves all earlier ones readable; an import's newest row counts.
     """
     out = out_dir.rstrip("/")
-    runs = spark.readStream.schema(IMPORT_RUN_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    runs = landed_files(spark, IMPORT_RUN_SCHEMA, source, files_per_trigger)
     tracked = track_import(runs)
 
     def write_changed(batch: DataFrame, batch_id: int) -> None:

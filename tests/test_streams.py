@@ -144,7 +144,7 @@ def test_run_tracking_stream_equals_batch(spark):
 
     land(inbox, "r0", [run(1, "a", 0, 1, "finished"), run(2, "b", 0, None, "failed")], IMPORT_RUN_SCHEMA, 1)
     land(inbox, "r1", [run(3, "a", 5, 6, "failed"), run(4, "b", 2, 3, "finished")], IMPORT_RUN_SCHEMA, 2)
-    got = run_run_tracking_stream(spark, inbox, os.path.join(root, "out"))
+    got = run_run_tracking_stream(spark, inbox, os.path.join(root, "out"), files_per_trigger=1)
     want = track_import(spark.read.schema(IMPORT_RUN_SCHEMA).parquet(inbox))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     a = {r.import_id: r for r in got.collect()}["a"]
