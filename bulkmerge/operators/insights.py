@@ -69,9 +69,18 @@ def recipient_films(films: DataFrame) -> DataFrame:
     )
 
 
+def _named(entries: DataFrame, *keys: str) -> DataFrame:
+    """How many entries `n` name each film, per `keys` and id.
+
+    Entries without an id are left out by their count: Spark moves a filter on the id itself down to the raw
+    entries, where it repeats their parse many times over.
+    """
+    return entries.groupBy(*keys, "id").agg(F.count("id").alias("n")).filter(F.col("n") > 0)
+
+
 def hot_keys_per_import(entries: DataFrame) -> DataFrame:
     """Most-named id per import (ties: smallest id) with its share; partial aggregation absorbs hot ids."""
-    counts = entries.filter(F.col("id").isNotNull()).groupBy("import_id", "id").agg(F.count(F.lit(1)).alias("n"))
+    counts = _named(entries, "import_id")
     top = counts.groupBy("import_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("id"))).alias("top"),
         F.sum("n").alias("total"),

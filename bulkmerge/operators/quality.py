@@ -36,9 +36,8 @@ def filter_status(films: DataFrame, status: str) -> DataFrame:
 def find_duplicate_keys(entries: DataFrame) -> DataFrame:
     """(import_id, id) named by two or more entries of one import."""
     return (
-        entries.filter(F.col("id").isNotNull())
-        .groupBy("import_id", "id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        entries.groupBy("import_id", "id")
+        .agg(F.count("id").alias("n"))
         .filter(F.col("n") >= 2)
     )
 

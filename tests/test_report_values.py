@@ -4,12 +4,15 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
+from bulkmerge.operators import insights
 from bulkmerge.plans import jobs
+from bulkmerge.plans.imports import typed_line_entries
 from bulkmerge.spec import ENTRY_LINE_SCHEMA, FILM_EDIT_SCHEMA, IMPORT_RUN_SCHEMA, NOTIFICATION_LOG_SCHEMA
 from tests.helpers import T0, entry, film, films_df, full_entry, payloads_df, uid
 
@@ -74,3 +77,16 @@ def test_edits_notify_subscribers_of_films_they_changed(spark, base):
     sent = jobs.notify_edit_subscribers(spark, base).select("edit_id", "movie_id", "email", "subject").collect()
     assert sorted(map(tuple, sent)) == [
         (1, uid(1), "test@example.com", "Edited updated"), (4, uid(20), "n@example.com", "Fresh updated")]
+
+
+def _parses(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_hot_keys_parse_each_line_once(spark):
+    # Made-up lines; the last one has no id.
+    lines = [("L", i, json.dumps(e), T0) for i, e in enumerate([entry(1), entry(1), entry(2), {"title": "No id"}])]
+    typed = typed_line_entries(spark.createDataFrame(lines, ENTRY_LINE_SCHEMA), fields=("id",))
+    hot = insights.hot_keys_per_import(typed)
+    assert [tuple(r) for r in hot.collect()] == [("L", uid(1), 2, 2 / 3)]
+    assert _parses(hot) == _parses(typed)
