@@ -197,13 +197,12 @@ def approx_run_duration_quantiles(runs: DataFrame, accuracy: int = 1000000) -> D
 def heavy_ids(entries: DataFrame, share: float = 0.002) -> DataFrame:
     """Ids named by at least `share` of all entries with an id, with their counts.
 
-    Counts are exact (partial aggregation per id); the threshold needs the
-    total, one scalar computed first.
+    Counts are exact (partial aggregation per id). The total comes from the same
+    counts within one query, so entries are read and parsed once.
     """
-    named = entries.filter(F.col("id").isNotNull()).select("id")
-    counts = named.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.filter(F.col("n") >= F.lit(share * total)).select(
+    counts = _named(entries)
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.crossJoin(total).filter(F.col("n") >= F.lit(share) * F.col("total")).select(
         "id", F.col("n").cast("double").alias("approx_entries")
     )
 

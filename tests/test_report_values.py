@@ -90,3 +90,13 @@ def test_hot_keys_parse_each_line_once(spark):
     hot = insights.hot_keys_per_import(typed)
     assert [tuple(r) for r in hot.collect()] == [("L", uid(1), 2, 2 / 3)]
     assert _parses(hot) == _parses(typed)
+
+
+def test_heavy_films_parse_lines_once_for_counts_and_once_for_their_total(spark):
+    # Made-up lines; the last one has no id.
+    lines = [("L", i, json.dumps(e), T0) for i, e in enumerate([entry(1), entry(1), entry(2), {"title": "No id"}])]
+    typed = typed_line_entries(spark.createDataFrame(lines, ENTRY_LINE_SCHEMA), fields=("id",))
+    heavy = insights.heavy_ids(typed, share=0.5)
+    assert [tuple(r) for r in heavy.collect()] == [(uid(1), 2.0)]
+    assert insights.heavy_ids(typed.filter("import_id = 'none'")).count() == 0
+    assert _parses(heavy) == 2 * _parses(typed)
