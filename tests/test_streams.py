@@ -180,3 +180,13 @@ def test_waiting_files_share_one_micro_batch(spark):
     streamed = run_import_stream(spark, inbox, films_path, out)
     assert [x for x in os.listdir(os.path.join(out, "snapshots")) if x.startswith("batch=")] == ["batch=" + "0" * 12]
     assert snapshot_rows(streamed) == snapshot_rows(_batch_snapshot(spark, films_path, inbox).snapshot)
+
+
+def test_outbox_holds_one_file_for_a_small_import(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = [("a", uid(i), f"Film {i}", ["x@example.com"], T0) for i in range(40)]
+    schema = "import_id string, id string, title string, subscriber_emails array<string>, app_t timestamp_ntz"
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(os.path.join(root, "changes", "batch=0"))
+    assert run_notification_stream(spark, root).count() == 40
+    outbox = os.path.join(root, "outbox", "batch=" + "0" * 12, "import_id=a")
+    assert len([x for x in os.listdir(outbox) if x.endswith(".parquet")]) == 1
