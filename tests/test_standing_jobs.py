@@ -10,6 +10,7 @@ import pytest
 
 from bulkmerge.operators.compare import differences
 from bulkmerge.plans import jobs, standing
+from bulkmerge.plans.imports import load, payload_import
 from bulkmerge.spec import FILM_COLUMNS
 from tests.helpers import T0, by_id, entry, film, films_df, full_entry, payloads_df, uid
 from tests.model import Catalogue, payload_batches, verdict
@@ -101,6 +102,19 @@ def test_daily_runs_build_on_each_other(spark, base, tmp_path):
     assert sorted(os.listdir(f"{out}/snapshots"))[-1] == f"batch={4:012d}"
 
 
+def test_a_small_import_takes_few_tasks(spark, base):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        films, payloads = load(spark, base, "films", "payloads")
+        result = payload_import(films, payloads)
+        assert result.outcomes.count() > 0
+        assert result.fold.rdd.getNumPartitions() < 10
+        result.release()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_withdrawn_imports_leave_no_trace(spark, base):
     current = by_id(jobs.import_payloads(spark, base))
     for row in standing.withdraw_imports(spark, base, ["i3", "i5"]).collect():
