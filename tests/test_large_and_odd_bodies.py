@@ -11,7 +11,7 @@ from bulkmerge.plans.imports import payload_import, typed_line_entries, typed_pa
 from bulkmerge.session import configure
 from bulkmerge.sources.payloads import check_payloads, count_entries, explode_entries
 from bulkmerge.spec import ENTRY_LINE_SCHEMA, PAYLOAD_SCHEMA
-from tests.helpers import T0, films_df, payloads_df
+from tests.helpers import T0, film, films_df, full_entry, payloads_df
 
 SPELLINGS = ["2.0", "1.50", "1e3", "7", "-0", "12345678901234567890123456789012345678901234567890"]
 
@@ -60,3 +60,17 @@ def test_numbers_as_titles_keep_their_spelling(spark):
         assert [r.description for r in rows] == [*SPELLINGS, "true"]
         assert not any(r.type_error for r in rows)
     assert explode_entries(payloads_df(spark, [("i", 0, '[{"title":7}]')])).first().element == '{"title":7}'
+
+
+def test_entries_of_one_import_do_not_meet_in_one_task(spark):
+    bodies = payloads_df(spark, [("i1", 0, [full_entry(n) for n in range(1, 401)])])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")  # makes the 400 entries a large table
+    try:
+        result = payload_import(films_df(spark, [film(1)]), bodies)
+        plan = result.fold._jdf.queryExecution().toString()
+        assert "BroadcastHashJoin [app_id" in plan and "SortMergeJoin [app_id" not in plan
+        assert result.changes.filter("action = 'insert'").count() == 399
+        result.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
