@@ -9,6 +9,7 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import groupby
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -124,3 +125,14 @@ def test_a_hot_film_is_spread_over_tasks(spark):
     tasks = result.fold.filter("out = 'E'").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) >= 6 and max(r["count"] for r in tasks) <= 120
     assert {r.id: r.title for r in result.snapshot.collect()} == {uid(1): "T399", uid(2): "A film title"}
+
+
+def test_a_large_batch_of_films_leaves_the_merge_in_pieces():
+    blank = dict.fromkeys(fold.FOLD_INPUT_COLUMNS)
+    rows = [blank | {"rec": 0, "id": f"{n:05}", "title": "T", "created_at": T0} for n in range(10_000)]
+    types = {"rec": pa.int32(), "id": pa.string(), "title": pa.string(), "created_at": pa.timestamp("us")}
+    schema = pa.schema([(name, types.get(name, pa.null())) for name in fold.FOLD_INPUT_COLUMNS])
+    pieces = list(fold.fold_events(iter([pa.RecordBatch.from_pylist(rows, schema=schema)])))
+    assert max(p.num_rows for p in pieces) < 6000
+    finals = [(r["id"], r["title"], r["created_at"]) for p in pieces for r in p.to_pylist()]
+    assert finals == [(r["id"], "T", T0) for r in rows]
