@@ -10,7 +10,9 @@ Large groups never become all their pairs. A posted shingle first pairs its node
 the node whose shingles are the most common, which tends to be the text that the others were copied
 from. Pairs inside one component need no further look. Those of different components become candidates
 only if their parity sketches allow it: a shingle flips one bit of a sketch, so two sketches differ in
-at most as many bits as the sets differ in shingles.
+at most as many bits as the sets differ in shingles. Where many texts hold a shingle, they are compared
+with a few central ones of them only. Two texts that these do not link, and that differ much from what the central
+ones say, must also have shingles in common that those lack, and are found by them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -40,6 +42,8 @@ LEAST_PER, MOST_PER, MOST_NEEDED = 40, 20, 8
 RARE, VERIFY_COST = 0.05, 0.05
 #: 64-bit words of a parity sketch.
 SKETCH = 8
+#: Texts behind a shingle that are compared each with each; more are compared with so many central ones.
+FEW, CENTRES = 8, 8
 #: Shingles gathered by a task before it counts and hands on those it met repeatedly.
 COUNTED = 1_000_000
 
@@ -224,6 +228,79 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, k
     return kept.select("a", "b"), linked
 
 
+def _similar(common: Column, n: Column, m: Column) -> Column:
+    """Whether sets of `n` and `m` shingles with so many in common are linked."""
+    return common * (100 + SIMILARITY) >= (n + m) * SIMILARITY
+
+
+def _crowd_pairs(docs: DataFrame, stars: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The pairs (a, b) that may link different components among the nodes around each hub.
+
+    `stars` holds (hub, node, component), the hub's own row included. Take all shingles of a few central nodes: two
+    nodes have at most the smaller of their shares of these in common, and what both hold beside them. So a pair is
+    linked to the same central node, or close to them on both sides, or it shares shingles that they lack. As a link
+    takes 80% of either set, a part of those shingles is enough to find it.
+    """
+    sketch = [f"s{i}" for i in range(SKETCH)]
+    stars = stars.join(nodes.select("node", "doc_id", "common", *sketch), "node")
+    sets = written(_sets(docs, stars.select("doc_id"), words), "crowd_sets")
+    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("common"), F.desc("node")))
+    centres = (
+        stars.select("hub", "node", "component", "common")
+        .withColumn("rank", rank)
+        .filter(F.col("rank") <= CENTRES)
+        .join(sets, "node")
+        .groupBy("hub")
+        .agg(F.collect_list(F.struct("node", "component", "tokens")).alias("centres"))
+    )
+    linked = F.filter(
+        "centres",
+        lambda c: _similar(F.size(F.array_intersect("tokens", c["tokens"])), F.size("tokens"), F.size(c["tokens"])),
+    )
+    beside = F.array_sort(F.array_except("tokens", F.flatten("centres.tokens")))
+    around = (
+        stars.join(sets, "node")
+        .join(centres, "hub")
+        .select("hub", "node", "component", *sketch, F.size("tokens").alias("n"), beside.alias("beside"),
+                F.transform(linked, lambda c: F.struct(c["node"], c["component"])).alias("links"))
+        .withColumn("near", F.col("n") - F.size("beside"))
+    )
+    # A link takes at least so many of the shingles beside the central ones: one of them is among the rest and one more.
+    least = F.greatest(F.lit(1), F.ceil(F.col("n") * SIMILARITY / 100) - F.col("near")).cast("int")
+    posted = F.slice("beside", F.lit(1), F.greatest(F.lit(0), F.size("beside") - least + 1))
+    around = written(around.withColumn("beside", posted), "crowds")
+    central = around.select("node", "component", F.explode("links").alias("to")).filter("component <> to.component")
+
+    columns = ["node", "component", "n", "near", "links", *sketch]
+    side = lambda rows, k, *keys: rows.select(*keys, *(F.col(c).alias(f"{c}_{k}") for c in columns))
+    apart = (
+        (F.col("component_x") != F.col("component_y"))
+        & ~F.arrays_overlap("links_x.node", "links_y.node")
+        & _may_link("_x", "_y")
+    )
+    close = around.filter(F.col("near") * 100 >= F.col("n") * SIMILARITY)
+    # Of two nodes linked to the hub neither needs a look.
+    both_close = (
+        side(close.filter(~F.array_contains("links.node", F.col("hub"))), "x", "hub")
+        .join(side(close, "y", "hub"), "hub")
+        .filter(apart & _similar(F.least("near_x", "near_y"), F.col("n_x"), F.col("n_y")))
+    )
+    postings = around.select("hub", "node", "component", F.explode("beside").alias("token"))
+    mixed = postings.groupBy("hub", "token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    postings = postings.join(mixed.filter("lo <> hi").select("hub", "token"), ["hub", "token"]).select("hub", "token", "node")
+    members = around.select("hub", *columns).dropDuplicates(["hub", "node"])
+    postings = written(postings.distinct().join(members, ["hub", "node"]), "beside_hubs")
+    sharing = (
+        side(postings, "x", "hub", "token")
+        .join(side(postings, "y", "hub", "token"), ["hub", "token"])
+        .filter(apart & (F.col("node_x") < F.col("node_y")))
+    )
+    pairs = central.select("node", "to.node").toDF("x", "y")
+    for found in (both_close, sharing):
+        pairs = pairs.union(found.select("node_x", "node_y"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text, ...).
 
@@ -265,7 +342,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     labels = components(links)
 
     placed = written(
-        matches.join(labels, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component")),
+        matches.join(labels, "node", "left").select("token", "node", "common", F.coalesce("component", "node").alias("component")),
         "placed_postings",
     )
     # Shingles that stand in the same texts, as those of a shared passage do, are looked at once and count as many.
@@ -276,17 +353,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
             *(f("component").alias(f"{f.__name__}_c") for f in (F.min, F.max)),
             F.min("node").alias("a"),
             F.max("node").alias("b"),
+            F.max_by("node", F.struct("common", "node")).alias("hub"),
             F.count("*").alias("nodes"),
             *(F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"holders{seed}") for seed in (0, 1)),
         )
         .filter("min_c <> max_c")
         .groupBy(*holders)
-        .agg(F.min(F.struct("token", "a", "b")).alias("first"), F.count("*").alias("shingles"))
+        .agg(F.min(F.struct("token", "a", "b", "hub")).alias("first"), F.count("*").alias("shingles"))
     )
     mixed = written(mixed.select("first.*", "nodes", "shingles"), "mixed_tokens")
-    crowded = placed.join(mixed.filter("nodes > 2").select("token", "shingles"), "token").join(nodes, "node")
+    held = placed.drop("common").join(mixed.filter("nodes > 2").select("token", "hub", "nodes", "shingles"), "token")
+    few = held.filter(F.col("nodes") <= FEW).join(nodes, "node")
     x, y = (
-        crowded.select("token", "shingles", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch)))
+        few.select("token", "shingles", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *sketch)))
         for k in "xy"
     )
     across = (
@@ -294,9 +373,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
         .filter((F.col("component_x") < F.col("component_y")) & _may_link("_x", "_y"))
         .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"), "shingles")
         .union(mixed.filter("nodes = 2").select("a", "b", "shingles"))
-        .groupBy("a", "b")
-        .agg(F.sum("shingles").alias("matches"))
     )
+    stars = written(held.filter(F.col("nodes") > FEW).select("hub", "node", "component").distinct(), "stars")
+    # These pairs share a crowded shingle, and matches there are not counted: all of them are verified.
+    crowd = _crowd_pairs(docs, stars, nodes, words).withColumn("shingles", F.lit(1 << 31))
+    across = across.union(crowd).groupBy("a", "b").agg(F.sum("shingles").alias("matches"))
     _, more = _verified(docs, across, nodes, words, known=checked)
     labels = components(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
